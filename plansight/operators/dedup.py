@@ -1,0 +1,37 @@
+"""Collapsing repeated deliveries of identical rows.
+
+The crawler sometimes lands a snapshot twice as identical rows.  A plain
+``dropDuplicates`` shuffles every row, page source included.  Here only
+the key column is shuffled to find the repeated keys.  When that set is
+small (checked by counting it), it is broadcast: rows with a unique key
+pass through untouched and only the repeated rows are shuffled and
+collapsed.  Beyond the bound the job falls back to a full shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of repeated keys broadcast to every task (8 bytes each).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys carried by two or more rows, with their row count."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def drop_repeated_deliveries(df: DataFrame, key: str = "snapshot_id",
+                             max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """One row per ``key``; rows sharing a key must be identical copies."""
+    reps = repeated_keys(df, key).select(key)
+    n = reps.count()
+    if n > max_broadcast_keys:
+        return df.dropDuplicates([key])
+    if n == 0:
+        return df
+    reps = F.broadcast(reps)
+    unique = df.join(reps, key, "left_anti")
+    repeated = df.join(reps, key, "left_semi").dropDuplicates([key])
+    return unique.unionByName(repeated)
