@@ -2,7 +2,7 @@
 
 Texts become sets of 5-word shingles.  Each text gets ``bands * rows``
 MinHash values, all computed with built-in expressions (one seeded
-xxhash64 per hash function, minimum over the shingles).  Texts sharing
+xxhash64 per hash function and shingle, grouped minimum per text).  Texts sharing
 every value of some band within the same group become candidate pairs
 through an equi-join on (group, band key); each candidate's exact
 Jaccard similarity is then computed from the shingle sets.  With 10
@@ -17,25 +17,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plansight.functions import text as tx
+from plansight.session import work_root
 
 SHINGLE_WORDS = 5
 
 
-def shingles(text_col, k: int = SHINGLE_WORDS) -> F.Column:
-    """Distinct runs of ``k`` consecutive lower-cased whitespace-separated words."""
-    words = F.filter(F.split(F.lower(tx.ustrip(text_col)), tx.WS + "+"), lambda w: w != F.lit(""))
-    n = F.size(words)
+def words(text_col) -> F.Column:
+    """Lower-cased, whitespace-separated words."""
+    return F.filter(F.split(F.lower(tx.ustrip(text_col)), tx.WS + "+"), lambda w: w != F.lit(""))
+
+
+def shingles(words_col: str, k: int = SHINGLE_WORDS) -> F.Column:
+    """Distinct runs of ``k`` consecutive words of the array column
+    ``words_col`` (a column reference, so the words are computed once)."""
+    w = F.col(words_col)
+    n = F.size(w)
     runs = F.transform(
         F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
-        lambda i: F.concat_ws(" ", F.slice(words, i, k)),
+        lambda i: F.concat_ws(" ", F.slice(w, i, k)),
     )
     return F.when(n >= k, F.array_distinct(runs))
 
 
-def minhash_bands(sh: F.Column, bands: int, rows: int) -> F.Column:
+def minhash_signatures(sh: DataFrame, keys: list, shingle_col: str, n_hashes: int) -> DataFrame:
+    """``n_hashes`` MinHash values per row of ``sh``: one row per shingle,
+    one seeded xxhash64 per hash function in a flat generated projection,
+    then grouped minima (combined map-side)."""
+    ex = sh.select(*keys, F.explode(shingle_col).alias("_s"))
+    return ex.groupBy(*keys).agg(*[F.min(F.xxhash64("_s", F.lit(j))).alias(f"_h{j}") for j in range(n_hashes)])
+
+
+def band_keys(bands: int, rows: int) -> F.Column:
     """Array of ``bands`` band keys, each hashing ``rows`` MinHash values."""
-    sig = [F.array_min(F.transform(sh, lambda s, j=j: F.xxhash64(s, F.lit(j)))) for j in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *sig[b * rows : (b + 1) * rows]) for b in range(bands)])
+    return F.array(*[
+        F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows + r}") for r in range(rows)]) for b in range(bands)
+    ])
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
@@ -49,10 +65,15 @@ def near_duplicates(
     """Pairs (group, id_a, id_b, similarity), id_a < id_b, of different texts
     in the same group whose shingle Jaccard similarity is at least
     ``threshold``.  ``texts`` holds one row per (group, text)."""
-    sh = texts.select(group, F.col(id_col).alias("_id"), shingles(F.col(text_col)).alias("_sh")).where(
-        F.col("_sh").isNotNull()
+    work_root(texts.sparkSession)
+    sh = (
+        texts.select(group, F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_w"))
+        .select(group, "_id", shingles("_w").alias("_sh"))
+        .where(F.col("_sh").isNotNull())
+        .checkpoint()
     )
-    keyed = sh.select(group, "_id", F.explode(minhash_bands(F.col("_sh"), bands, rows)).alias("_band"))
+    sig = minhash_signatures(sh, [group, "_id"], "_sh", bands * rows)
+    keyed = sig.select(group, "_id", F.explode(band_keys(bands, rows)).alias("_band"))
     a = keyed.select(group, F.col("_id").alias("id_a"), F.col("_band"))
     b = keyed.select(F.col(group).alias("_g"), F.col("_id").alias("id_b"), F.col("_band").alias("_band_b"))
     cand = (
