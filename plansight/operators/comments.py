@@ -80,11 +80,11 @@ def usable_attempts(parsed: DataFrame) -> DataFrame:
     return best.withColumn("status", status)
 
 
-def request_pages(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Usable comment pages joined to distinct requests on the comments-tab url."""
+def request_pages(requests: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Usable comment pages (from :func:`parsed_comment_pages` rows) joined
+    to distinct requests on the comments-tab url."""
     reqs = distinct_requests(requests).withColumn("base", urls.comments_url("application_url"))
-    pages = usable_attempts(parsed_comment_pages(snapshots))
-    return reqs.join(pages, "base").drop("base")
+    return reqs.join(usable_attempts(parsed), "base").drop("base")
 
 
 def page_comments(pages: DataFrame) -> DataFrame:
@@ -138,9 +138,13 @@ class CommentWalk:
     them (accepted comments, counts, resume points, page cutoffs).
     """
 
-    def __init__(self, requests: DataFrame, snapshots: DataFrame):
+    def __init__(self, requests: DataFrame, snapshots: DataFrame | None = None, parsed: DataFrame | None = None):
+        """``snapshots`` are raw page snapshots; alternatively ``parsed`` are
+        comment pages already parsed by :func:`parsed_comment_pages`."""
         self.requests = distinct_requests(requests)
-        self.pages = request_pages(self.requests, snapshots)
+        if parsed is None:
+            parsed = parsed_comment_pages(snapshots)
+        self.pages = request_pages(self.requests, parsed)
         self.comments = page_comments(self.pages)
         self.survivors = comment_dedup(self.comments)
         self.walk = page_walk(self.pages, self.survivors)

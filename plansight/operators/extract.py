@@ -115,6 +115,8 @@ def parallel_for_parse(df: DataFrame) -> DataFrame:
     no page source is shuffled; only an input with fewer partitions than
     the cluster has slots (a small table in one file) is redistributed.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
