@@ -83,3 +83,81 @@ def top_postcodes_approx(spark: SparkSession, root: str, min_share: float = 0.00
         .where(F.col("n") >= F.col("total") * F.lit(min_share))
         .select("postcode", F.col("n").cast("double").alias("approx_count"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# stating what the address and distance jobs return.
+
+_WS = tx.WS
+_P = tx.POSTCODE
+
+
+def _strip_sql(c: str) -> str:
+    return "regexp_replace(" + c + r", '\A" + _WS + "+|" + _WS + r"+\z', '', 'g')"
+
+
+def _clean_sql(c: str) -> str:
+    inner = "regexp_replace(" + _strip_sql(c) + ", '" + _WS + "+', ' ', 'g')"
+    return "coalesce(trim(regexp_replace(" + inner + ", ' ?, ?', ', ', 'g'), ', '), '')"
+
+
+def _parts_sql(c: str) -> str:
+    split = "string_split_regex(" + _strip_sql(c) + r", '[,\n]+')"
+    return "list_filter(list_transform(" + split + ", lambda p: " + _strip_sql("p") + "), lambda p: p <> '')"
+
+
+def _postcode_sql(c: str) -> str:
+    m = "nullif(upper(replace(regexp_extract(" + c + ", '" + _P + "', 0), ' ', '')), '')"
+    return f"CASE WHEN {m} IS NOT NULL THEN left({m}, length({m}) - 3) || ' ' || right({m}, 3) END"
+
+
+POSTCODE_EXTRACT_SQL = f"SELECT pos, {_postcode_sql('address')} AS postcode FROM addresses"
+
+ADDRESS_CLEAN_SQL = f"SELECT pos, {_clean_sql('address')} AS cleaned_address FROM addresses"
+
+ADDRESS_PARSE_SQL = f"""
+WITH p AS (SELECT pos, {_parts_sql('address')} AS parts FROM addresses)
+SELECT pos, parts[1] AS street, CASE WHEN len(parts) > 2 THEN parts[-2] END AS city FROM p
+"""
+
+POSTCODE_VALIDATE_SQL = (
+    f"SELECT pos, address, coalesce(regexp_matches({_strip_sql('address')}, '\\A{_P}'), false) AS valid "
+    "FROM addresses"
+)
+
+ADDRESS_ENRICH_SQL = f"""
+WITH p AS (SELECT pos, address, {_parts_sql('address')} AS parts FROM addresses)
+SELECT pos, address, {_postcode_sql('address')} AS postcode, parts[1] AS street,
+       CASE WHEN len(parts) > 2 THEN parts[-2] END AS city, {_clean_sql('address')} AS cleaned_address
+FROM p
+"""
+
+ADDRESS_DEDUP_SQL = f"""
+WITH k AS (SELECT pos, address, lower({_clean_sql('address')}) AS key FROM addresses)
+SELECT min(pos) AS pos, arg_min(address, pos) AS address FROM k WHERE key <> '' GROUP BY key
+"""
+
+HAVERSINE_DISTANCE_SQL = """
+WITH r AS (
+  SELECT pair_id, lat1, lon1, lat2, lon2,
+         pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
+         + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(lon1)) / 2), 2) AS a
+  FROM coordinate_pairs)
+SELECT pair_id,
+       CASE WHEN lat1 IS NULL OR lon1 IS NULL OR lat2 IS NULL OR lon2 IS NULL
+                 OR isnan(lat1) OR isnan(lon1) OR isnan(lat2) OR isnan(lon2) THEN NULL
+            ELSE 6371.0 * 2 * atan2(sqrt(least(greatest(a, 0.0), 1.0)), sqrt(1 - least(greatest(a, 0.0), 1.0)))
+       END AS km
+FROM r
+"""
+
+DISTANCE_SUMMARY_SQL = f"""
+WITH d AS ({HAVERSINE_DISTANCE_SQL})
+SELECT count(*) AS n_pairs, count(km) AS n_measured, avg(km) AS mean_km, max(km) AS max_km, min(km) AS min_km FROM d
+"""
+
+TOP_POSTCODES_APPROX_SQL = f"""
+WITH p AS ({POSTCODE_EXTRACT_SQL}), c AS (SELECT postcode, count(*) AS n FROM p WHERE postcode IS NOT NULL GROUP BY 1)
+SELECT postcode, CAST(n AS DOUBLE) AS approx_count FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)
+"""

@@ -283,3 +283,12 @@ def search_coverage(spark: SparkSession, root: str) -> DataFrame:
         zero_unless("links").alias("links"),
         zero_unless("records_ok").alias("records_ok"),
     )
+
+
+# Reference SQL (DuckDB): tab urls of requested applications.
+TAB_URL_DERIVE_SQL = """
+SELECT DISTINCT application_url, replace(application_url, 'summary', 'details') AS details_url,
+       replace(application_url, 'summary', 'neighbourComments') AS comments_url,
+       replace(application_url, 'summary', 'neighbourComments') || '&neighbourCommentsPager.page=1' AS first_page_url
+FROM comment_requests WHERE application_url IS NOT NULL
+"""

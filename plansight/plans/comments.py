@@ -199,3 +199,11 @@ def commenter_application_components(spark: SparkSession, root: str) -> DataFram
     comp = graph.bipartite_components(nodes.select("node"), edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return nodes.join(comp, "node").join(sizes, "component").select("council", "app_id", "component", "size")
+
+
+# Reference SQL (DuckDB): the stored comment kept per (council, app_id, text).
+COMMENT_STORE_DEDUP_SQL = """
+SELECT council, app_id, comment_text, comment_id, address, stance, date, saved_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY council, app_id, comment_text ORDER BY saved_at, comment_id) AS rn
+  FROM comment_store) WHERE rn = 1
+"""

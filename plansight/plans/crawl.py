@@ -147,3 +147,50 @@ def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     deliveries, write the clean table partitioned by page kind."""
     rows = Tables(spark, root).page_snapshots
     return land_snapshots(rows, run_folder(spark, "snapshot_ingest"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the snapshot-metadata reports.  Repeated
+# deliveries are identical rows, so DISTINCT collapses them.
+
+_LIMITED_SQL = " OR ".join(f"contains(lower(html), '{p}')" for p in RATE_LIMIT_PHRASES)
+_DISTINCT_META = "SELECT DISTINCT " + ", ".join(META_COLUMNS) + ", coalesce(" + _LIMITED_SQL + ", false) AS rate_limited, length(html) AS chars FROM page_snapshots"
+
+RATE_LIMIT_FLAG_SQL = f"SELECT snapshot_id, page_kind, url, rate_limited FROM ({_DISTINCT_META})"
+
+CRAWL_HEALTH_BY_COUNCIL_SQL = f"""
+SELECT council, page_kind, count(*) AS snapshots, count(error) AS errors,
+       count(*) FILTER (WHERE rate_limited) AS rate_limited, count(DISTINCT url) AS distinct_urls
+FROM ({_DISTINCT_META}) GROUP BY council, page_kind
+"""
+
+RATE_LIMITED_SHARE_DAILY_SQL = f"""
+WITH s AS (SELECT *, rate_limited OR coalesce(contains(error, '429'), false) AS lim FROM ({_DISTINCT_META})
+           WHERE fetched_at IS NOT NULL)
+SELECT council, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS pages,
+       count(*) FILTER (WHERE lim) AS limited, count(*) FILTER (WHERE lim) / count(*) AS share
+FROM s GROUP BY 1, 2
+"""
+
+SNAPSHOT_REPEAT_REPORT_SQL = """
+SELECT snapshot_id, min(page_kind) AS page_kind, count(*) AS copies FROM page_snapshots GROUP BY snapshot_id HAVING count(*) >= 2
+"""
+
+LATE_SNAPSHOT_REPORT_SQL = f"""
+SELECT snapshot_id, page_kind, council, (epoch_us(loaded_at) - epoch_us(fetched_at)) // 1000000 AS delay_seconds
+FROM ({_DISTINCT_META}) WHERE epoch_us(loaded_at) - epoch_us(fetched_at) > 3600000000
+"""
+
+HTML_SIZE_PROFILE_SQL = f"""
+SELECT page_kind, count(*) AS pages, count(chars) AS with_html, coalesce(sum(chars), 0) AS total_chars, max(chars) AS max_chars
+FROM ({_DISTINCT_META}) GROUP BY page_kind
+"""
+
+PAGE_SNAPSHOT_SCAN_SQL = "SELECT DISTINCT " + ", ".join(SNAPSHOT_COLUMNS) + " FROM page_snapshots WHERE page_kind = 'summary'"
+
+SNAPSHOT_INGEST_SQL = "SELECT DISTINCT " + ", ".join(META_COLUMNS) + """ FROM page_snapshots
+WHERE page_kind IN ('search', 'summary', 'details', 'comments') AND url IS NOT NULL AND attempt >= 1
+  AND (html IS NOT NULL OR error IS NOT NULL) AND fetched_at IS NOT NULL
+  AND CASE WHEN page_kind = 'search' THEN search_id IS NOT NULL AND page_no IS NOT NULL
+           ELSE search_id IS NULL AND page_no IS NULL END
+"""

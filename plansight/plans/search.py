@@ -125,3 +125,40 @@ def search_walk_resume(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("_l.has_next") & F.col("_next_no").isNull(), F.col("_want"))
     )
     return r.select("search_id", nxt.cast("int").alias("next_page")).where(F.col("next_page").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the registry and request checks.
+
+_WS = tx.WS
+
+
+def _name_sql(c: str) -> str:
+    return "regexp_replace(lower(" + c + r"), '\A" + _WS + "+|" + _WS + r"+\z', '', 'g')"
+
+
+_FIRST = "SELECT council, arg_min(url, row_pos) AS url, min(row_pos) AS row_pos, count(*) AS n_rows FROM councils WHERE council IS NOT NULL GROUP BY council"
+
+COUNCIL_REGISTRY_SCAN_SQL = f"""
+WITH f AS ({_FIRST})
+SELECT c.council, c.url, c.row_pos, coalesce(c.row_pos = f.row_pos, false) AS is_first
+FROM councils c LEFT JOIN f ON c.council = f.council
+"""
+
+COUNCIL_REGISTRY_CONFLICTS_SQL = f"SELECT council, n_rows, url AS winning_url FROM ({_FIRST}) WHERE n_rows >= 2"
+
+COUNCIL_URL_LOOKUP_SQL = f"""
+WITH f AS ({_FIRST})
+SELECT s.search_id, s.council, f.url FROM searches s LEFT JOIN f ON {_name_sql('s.council')} = f.council
+"""
+
+SEARCH_REQUEST_VALIDATE_SQL = f"""
+WITH l AS ({COUNCIL_URL_LOOKUP_SQL})
+SELECT s.search_id,
+  CASE WHEN l.url IS NULL THEN 'unknown_council'
+       WHEN s.postcode IS NULL OR regexp_matches(s.postcode, '\\A{_WS}*\\z') THEN 'no_postcode'
+       WHEN NOT regexp_matches(regexp_replace(s.postcode, '\\A{_WS}+|{_WS}+\\z', '', 'g'), '\\A{tx.POSTCODE}\\z')
+            THEN 'bad_postcode'
+       ELSE 'ok' END AS status
+FROM searches s JOIN l USING (search_id)
+"""
