@@ -49,6 +49,14 @@ def query_param(url, name: str) -> Column:
     return F.when(q.rlike(pat), F.regexp_extract(q, pat, 1))
 
 
+ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]"
+
+
+def is_absolute(url) -> Column:
+    """True for an absolute URL with a scheme and an authority."""
+    return F.coalesce(_c(url).rlike(ABSOLUTE), F.lit(False))
+
+
 def url_host(url) -> Column:
     """Host of an absolute URL, lower-cased; NULL when it has none."""
     pat = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)"

@@ -24,6 +24,7 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has a ``node`` column; ``edges`` has (node, via).
     """
     work_root(nodes.sparkSession)
+    edges = edges.select("node", "via").checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         via = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("vlabel"))

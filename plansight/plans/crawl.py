@@ -60,13 +60,16 @@ def rate_limit_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_url_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Host, tab, application key and comment page of every snapshot url;
+    all four NULL when the url is NULL or not an absolute URL."""
     s = Tables(spark, root).page_snapshots.select("snapshot_id", "url").dropDuplicates(["snapshot_id"])
+    ok = urls.is_absolute("url")
     return s.select(
         "snapshot_id",
-        urls.url_host("url").alias("host"),
-        urls.query_param("url", "activeTab").alias("tab"),
-        urls.query_param("url", "keyVal").alias("key_val"),
-        urls.query_param("url", urls.COMMENT_PAGER).try_cast("int").alias("comment_page"),
+        F.when(ok, urls.url_host("url")).alias("host"),
+        F.when(ok, urls.query_param("url", "activeTab")).alias("tab"),
+        F.when(ok, urls.query_param("url", "keyVal")).alias("key_val"),
+        F.when(ok, urls.query_param("url", urls.COMMENT_PAGER).try_cast("int")).alias("comment_page"),
     )
 
 
