@@ -43,17 +43,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def parsed_comment_pages(snapshots: DataFrame) -> DataFrame:
-    """Parsed comments snapshots, one per snapshot_id, html dropped.
+    """Parsed comments snapshots, html dropped.
 
     (snapshot_id, url, attempt, error, comments, base, page_no); ``comments``
-    is NULL when the fetch gave no html.
+    is NULL when the fetch gave no html.  Repeated deliveries of a snapshot
+    are identical rows; :func:`usable_attempts` picks one by its grouped
+    minimum, so they are not removed here (that would cost a shuffle of the
+    parsed comments).
     """
     pages = snapshots.where(F.col("page_kind") == "comments").select(
         "snapshot_id", "url", "attempt", "error", "html"
     )
     return (
         parse_comment_pages(parallel_for_parse(pages))
-        .dropDuplicates(["snapshot_id"])
         .withColumns({"base": urls.comment_page_base("url"), "page_no": urls.comment_page_no("url")})
         .where(F.col("base").isNotNull())
     )

@@ -6,7 +6,7 @@ node's label to its via values (grouped minimum), then back to the nodes
 (grouped minimum); both are aggregations with map-side partial minima,
 so a via value shared by a large share of all nodes is combined before
 the shuffle instead of being gathered into one task.  Labels are
-checkpointed to the session's checkpoint folder each round, which keeps
+written to the shared work folder each round, which keeps
 the plan small and lets a lost executor recompute only the last round.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plansight.session import work_root
+from plansight.session import materialize
 
 
 def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -23,9 +23,8 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a ``node`` column; ``edges`` has (node, via).
     """
-    work_root(nodes.sparkSession)
-    edges = edges.select("node", "via").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    edges = materialize(edges.select("node", "via"), "components_edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "components_labels")
     for _ in range(max_rounds):
         via = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("vlabel"))
         back = edges.join(via, "via").groupBy("node").agg(F.min("vlabel").alias("nlabel"))
@@ -33,7 +32,8 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "node",
             F.least("label", F.coalesce("nlabel", "label")).alias("label"),
             (F.coalesce(F.col("nlabel") < F.col("label"), F.lit(False))).alias("_changed"),
-        ).checkpoint()
+        )
+        nxt = materialize(nxt, "components_labels")
         changed = nxt.where("_changed").count()
         labels = nxt.drop("_changed")
         if changed == 0:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plansight.functions import text as tx
-from plansight.session import work_root
+from plansight.session import materialize
 
 SHINGLE_WORDS = 5
 
@@ -65,12 +65,11 @@ def near_duplicates(
     """Pairs (group, id_a, id_b, similarity), id_a < id_b, of different texts
     in the same group whose shingle Jaccard similarity is at least
     ``threshold``.  ``texts`` holds one row per (group, text)."""
-    work_root(texts.sparkSession)
-    sh = (
+    sh = materialize(
         texts.select(group, F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_w"))
         .select(group, "_id", shingles("_w").alias("_sh"))
-        .where(F.col("_sh").isNotNull())
-        .checkpoint()
+        .where(F.col("_sh").isNotNull()),
+        "near_duplicate_shingles",
     )
     sig = minhash_signatures(sh, [group, "_id"], "_sh", bands * rows)
     keyed = sig.select(group, "_id", F.explode(band_keys(bands, rows)).alias("_band"))

@@ -190,6 +190,22 @@ def proposal_word_counts(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def decision_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per council, applications decided at another level than expected
+    (for example expected delegated, decided by committee): one row per
+    (council, expected level, actual level) pair that differ, counting
+    distinct application urls."""
+    e = _distinct_url_records(enriched(spark, root), True).where(
+        F.col("url").isNotNull()
+        & F.col("expected_decision_level").isNotNull()
+        & F.col("actual_decision_level").isNotNull()
+        & (F.col("expected_decision_level") != F.col("actual_decision_level"))
+    )
+    return e.groupBy("council", "expected_decision_level", "actual_decision_level").agg(
+        F.count(F.lit(1)).alias("n_applications")
+    )
+
+
 def planning_report(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Per council: totals, postcode coverage, decision counts and top five
     postcodes over the first ``n`` links of each search."""

@@ -15,7 +15,7 @@ from plansight.operators import extract as X
 from plansight.operators import graph, similarity
 from plansight.operators import search as S
 from plansight.plans import applications as apps
-from plansight.session import run_folder
+from plansight.session import materialize, run_folder
 from plansight.sources import sinks
 from plansight.sources.tables import Tables
 
@@ -192,7 +192,8 @@ def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commenter_application_components(spark: SparkSession, root: str) -> DataFrame:
-    k = _keyed(spark, root)
+    # Node and edge tables both come from the accepted comments; build them once.
+    k = materialize(_keyed(spark, root).select("council", "app_id", "address_key"), "commenter_keys")
     nodes = k.select("council", "app_id", F.concat_ws("|", "council", "app_id").alias("node")).distinct()
     edges = k.where(F.col("address_key").isNotNull()).select(
         F.concat_ws("|", "council", "app_id").alias("node"), F.col("address_key").alias("via")).distinct()

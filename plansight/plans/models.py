@@ -3,7 +3,7 @@ that carry none, and the likely decision on pending applications.
 
 Both train distributed logistic regressions on hashed text features, so
 neither the training set nor the vocabulary is gathered on the driver.
-Inputs are checkpointed first: training passes over them many times.
+Inputs are written once first: training passes over them many times.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plansight.functions import text as tx
 from plansight.plans import applications as apps
 from plansight.plans import comments as pc
-from plansight.session import work_root
+from plansight.session import materialize
 
 # Stances a portal shows for a comment.
 STANCES = ("Objects", "Supports", "Neutral")
@@ -62,8 +62,7 @@ def predict_stance(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 def stance_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Predicted stance of accepted comments without one ('None' or blank)."""
-    work_root(spark)
-    comments = pc.accepted_comments(spark, root).checkpoint()
+    comments = materialize(pc.accepted_comments(spark, root), "stance_inputs")
     model = fit_stance(comments)
     unlabeled = comments.where(tx.is_blank("stance") | (F.col("stance") == "None"))
     return predict_stance(model, unlabeled).select(
@@ -106,9 +105,8 @@ def decision_predictor(spark: SparkSession, root: str) -> DataFrame:
     """Probability of approval for pending applications (a record with a
     reference but no decision yet), from type, proposal, council and
     postcode district."""
-    work_root(spark)
     e = apps.enriched(spark, root).dropDuplicates(["url"])
-    frame = decision_frame(e).checkpoint()
+    frame = materialize(decision_frame(e), "decision_inputs")
     model = fit_decision(frame)
     pending = frame.where(F.col("reference").isNotNull() & F.col("decision").isNull())
     scored = model.transform(pending)

@@ -73,3 +73,17 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/plansight/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet under the shared work folder and return
+    the table read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (a checkpoint of an uncached frame computes it twice) and keeps
+    the result columnar, so later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
