@@ -180,3 +180,99 @@ def test_application_comments_match_page_loop(spark, sf001, snaps):
     want = sorted(row for req in reqs.values() for row in comment_walk(req, pages))
     got = sorted(tuple(r) for r in comments.application_comments(spark, sf001).collect())
     assert got == want
+
+
+def comment_walk_outcome(req, pages):
+    """(accepted count, stop page, reason) of one request's walk."""
+    base = req["application_url"].replace("summary", "neighbourComments")
+    seen, n, accepted = set(), 1, 0
+    while True:
+        attempts = [r for r in pages.get(f"{base}&neighbourCommentsPager.page={n}", [])
+                    if r["error"] is None or "429" not in r["error"]]
+        if not attempts:
+            return accepted, n, "missing"
+        page = attempts[0]
+        if page["error"] is not None or page["html"] is None:
+            return accepted, n, "error"
+        found = H.comments(page["html"])
+        if not found:
+            return accepted, n, "empty"
+        new = 0
+        for text, *_ in found:
+            text = "None" if text is None else text
+            if text not in seen:
+                seen.add(text)
+                new += 1
+        if not new:
+            return accepted, n, "no_new"
+        accepted += new
+        n += 1
+
+
+def test_comment_counts_and_resume_points_match_page_loop(spark, sf001, snaps):
+    pages = {}
+    for r in sorted(snaps, key=lambda r: (r["attempt"], r["snapshot_id"])):
+        if r["page_kind"] == "comments":
+            pages.setdefault(r["url"], []).append(r)
+    reqs = {(r["council"], r["app_id"], r["application_url"]): r for r in table(sf001, "comment_requests")}
+    outcomes = {k: comment_walk_outcome(r, pages) for k, r in reqs.items()}
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in comments.comment_crawl_resume(spark, sf001).collect()}
+    assert got == {k: (stop, reason, acc) for k, (acc, stop, reason) in outcomes.items()}
+    counts = {(r[0], r[1], r[2]): r[3] for r in comments.comment_count(spark, sf001).collect()}
+    assert counts == {k: acc for k, (acc, _, _) in outcomes.items()}
+
+
+def first_attempts(snaps, max_retries=3):
+    won = {}
+    for r in sorted(snaps, key=lambda r: (r["attempt"], r["snapshot_id"])):
+        if r["page_kind"] != "summary" or r["url"] in won or not 1 <= r["attempt"] <= max_retries:
+            continue
+        if r["html"] is not None and H.table_values(r["html"]).get("Reference") is not None:
+            won[r["url"]] = (r["attempt"], r["snapshot_id"])
+    return won
+
+
+def test_first_attempts_and_histogram_match_loop(spark, sf001, snaps):
+    won = first_attempts(snaps)
+    got = {r["url"]: (r["attempt"], r["snapshot_id"]) for r in applications.first_successful_attempt(spark, sf001).collect()}
+    assert got == won
+    urls = {r["url"] for r in snaps if r["page_kind"] == "summary"}
+    hist = {}
+    for u in urls:
+        key = str(won[u][0]) if u in won else "none"
+        hist[key] = hist.get(key, 0) + 1
+    assert {r["outcome"]: r["urls"] for r in applications.attempts_histogram(spark, sf001).collect()} == hist
+
+
+def test_search_link_counts_and_resume_match_page_loop(spark, sf001, snaps):
+    reg = registry(sf001)
+    pages = {}
+    for r in sorted(snaps, key=lambda r: (r["attempt"], r["snapshot_id"])):
+        if r["page_kind"] == "search" and r["search_id"] is not None and r["page_no"] is not None:
+            pages.setdefault((r["search_id"], r["page_no"]), r)
+    counts, resume = {}, {}
+    for s in table(sf001, "searches"):
+        name = s["council"].lower().strip() if s["council"] is not None else None
+        if name not in reg:
+            continue
+        sid, p, total = s["search_id"], 1, 0
+        if (sid, 1) not in pages:
+            resume[sid] = 1
+            continue
+        while True:
+            page = pages[(sid, p)]
+            links, has_next = H.search_page(page["url"], page["html"]) if page["html"] is not None else ([], False)
+            total += len(links)
+            counts[(sid, p)] = (len(links), total)
+            if page["html"] is None:
+                resume[sid] = p
+                break
+            if not has_next:
+                break
+            if (sid, p + 1) not in pages:
+                resume[sid] = p + 1
+                break
+            p += 1
+    got = {(r[0], r[1]): (r[2], r[3]) for r in search.search_link_count(spark, sf001).collect()}
+    assert got == counts
+    assert {r[0]: r[1] for r in search.search_walk_resume(spark, sf001).collect()} == resume
