@@ -17,11 +17,13 @@ def _fields(pairs):
     return [F.try_element_at("fields", F.lit(label)).alias(col) for label, col in pairs]
 
 
-def summary_fields(snapshots: DataFrame, max_attempt: int | None = None) -> DataFrame:
-    """Six labelled values of each distinct summary snapshot.
+def summary_fields(snapshots: DataFrame, max_attempt: int | None = None, distinct: bool = True) -> DataFrame:
+    """Six labelled values of each summary snapshot.
 
     (snapshot_id, url, attempt, has_html, reference … decision_date).
-    ``max_attempt`` drops later attempts before parsing.
+    ``max_attempt`` drops later attempts before parsing.  With
+    ``distinct=False`` repeated deliveries are kept, for callers that pick
+    one row per url by a grouped minimum anyway (saving a shuffle).
     """
     cond = F.col("page_kind") == "summary"
     if max_attempt is not None:
@@ -29,24 +31,23 @@ def summary_fields(snapshots: DataFrame, max_attempt: int | None = None) -> Data
     pages = snapshots.where(cond).select(
         "snapshot_id", "url", "attempt", F.col("html").isNotNull().alias("has_html"), "html"
     )
-    return (
-        parse_table_pages(parallel_for_parse(pages))
-        .select("snapshot_id", "url", "attempt", "has_html", *_fields(schemas.SUMMARY_FIELDS))
-        .dropDuplicates(["snapshot_id"])
+    out = parse_table_pages(parallel_for_parse(pages)).select(
+        "snapshot_id", "url", "attempt", "has_html", *_fields(schemas.SUMMARY_FIELDS)
     )
+    return out.dropDuplicates(["snapshot_id"]) if distinct else out
 
 
-def details_fields(snapshots: DataFrame, only_first_attempt: bool = False) -> DataFrame:
-    """Three labelled values of each distinct details snapshot."""
+def details_fields(snapshots: DataFrame, only_first_attempt: bool = False, distinct: bool = True) -> DataFrame:
+    """Three labelled values of each details snapshot (see :func:`summary_fields`
+    for ``distinct``)."""
     cond = F.col("page_kind") == "details"
     if only_first_attempt:
         cond = cond & (F.col("attempt") == 1)
     pages = snapshots.where(cond).select("snapshot_id", "url", "attempt", "html")
-    return (
-        parse_table_pages(parallel_for_parse(pages))
-        .select("snapshot_id", "url", "attempt", *_fields(schemas.DETAILS_FIELDS))
-        .dropDuplicates(["snapshot_id"])
+    out = parse_table_pages(parallel_for_parse(pages)).select(
+        "snapshot_id", "url", "attempt", *_fields(schemas.DETAILS_FIELDS)
     )
+    return out.dropDuplicates(["snapshot_id"]) if distinct else out
 
 
 def first_successful_attempt(summaries: DataFrame, max_retries: int = 3) -> DataFrame:
@@ -86,8 +87,8 @@ def summary_details_join(winners: DataFrame, details: DataFrame) -> DataFrame:
 
 def application_table(snapshots: DataFrame, max_retries: int = 3) -> DataFrame:
     """One complete record per summary url with a winning attempt."""
-    winners = first_successful_attempt(summary_fields(snapshots, max_retries), max_retries)
-    return summary_details_join(winners, details_fields(snapshots, only_first_attempt=True))
+    winners = first_successful_attempt(summary_fields(snapshots, max_retries, distinct=False), max_retries)
+    return summary_details_join(winners, details_fields(snapshots, only_first_attempt=True, distinct=False))
 
 
 def application_records(requests: DataFrame, snapshots: DataFrame, max_retries: int = 3) -> DataFrame:

@@ -36,7 +36,7 @@ def details_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_successful_attempt(spark: SparkSession, root: str, max_retries: int = 3) -> DataFrame:
-    s = A.summary_fields(Tables(spark, root).snapshots("summary"), max_retries)
+    s = A.summary_fields(Tables(spark, root).snapshots("summary"), max_retries, distinct=False)
     return A.first_successful_attempt(s, max_retries).select("url", "attempt", "snapshot_id")
 
 
