@@ -25,6 +25,12 @@ def visible(s):
     return htmllib.unescape(re.sub(r"(?s)<[^>]*>", "", s)).replace("\xa0", " ")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_dir):
+    """The regular tables, then the small copy with NULLs, repeats and odd keys."""
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
 def snaps(sf001):
     rows = {r["snapshot_id"]: r for r in table(sf001, "page_snapshots")}
