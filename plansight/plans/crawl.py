@@ -197,3 +197,36 @@ WHERE page_kind IN ('search', 'summary', 'details', 'comments') AND url IS NOT N
   AND CASE WHEN page_kind = 'search' THEN search_id IS NOT NULL AND page_no IS NOT NULL
            ELSE search_id IS NULL AND page_no IS NULL END
 """
+
+# URL parts by splitting strings rather than by the job's regular expressions:
+# the authority runs from '://' to the first '/', '?' or '#', loses any user
+# part before '@' and any port; parameters are '&'-separated pairs of the
+# query string, first match wins.
+SNAPSHOT_URL_PARSE_SQL = """
+WITH u AS (
+  SELECT DISTINCT snapshot_id, url,
+         coalesce(regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]'), false) AS ok
+  FROM page_snapshots),
+a AS (
+  SELECT *, regexp_extract(substr(url, strpos(url, '://') + 3), '^[^/?#]*') AS auth,
+         CASE WHEN strpos(url, '?') > 0 AND (strpos(url, '#') = 0 OR strpos(url, '?') < strpos(url, '#'))
+              THEN split_part(substr(url, strpos(url, '?') + 1), '#', 1) END AS q
+  FROM u),
+h AS (
+  SELECT *, CASE WHEN contains(auth, '@') THEN substr(auth, strpos(auth, '@') + 1) ELSE auth END AS hp,
+         string_split(q, '&') AS pairs
+  FROM a),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_matches(hp, '^\\[[^\\]]*\\]') THEN regexp_extract(hp, '^\\[[^\\]]*\\]') ELSE split_part(hp, ':', 1) END AS host0,
+    list_filter(pairs, lambda x: starts_with(x, 'activeTab='))[1] AS tab_pair,
+    list_filter(pairs, lambda x: starts_with(x, 'keyVal='))[1] AS key_pair,
+    list_filter(pairs, lambda x: starts_with(x, 'neighbourCommentsPager.page='))[1] AS page_pair
+  FROM h)
+SELECT snapshot_id,
+       CASE WHEN ok AND host0 <> '' THEN lower(host0) END AS host,
+       CASE WHEN ok THEN substr(tab_pair, length('activeTab=') + 1) END AS tab,
+       CASE WHEN ok THEN substr(key_pair, length('keyVal=') + 1) END AS key_val,
+       CASE WHEN ok THEN TRY_CAST(substr(page_pair, length('neighbourCommentsPager.page=') + 1) AS INTEGER) END AS comment_page
+FROM p
+"""

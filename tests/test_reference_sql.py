@@ -30,6 +30,7 @@ CASES = [
     (crawl.html_size_profile, crawl.HTML_SIZE_PROFILE_SQL),
     (crawl.page_snapshot_scan, crawl.PAGE_SNAPSHOT_SCAN_SQL),
     (crawl.snapshot_ingest, crawl.SNAPSHOT_INGEST_SQL),
+    (crawl.snapshot_url_parse, crawl.SNAPSHOT_URL_PARSE_SQL),
 ]
 
 
