@@ -37,9 +37,10 @@ def comment_page_base(url) -> Column:
 
 
 def comment_page_no(url) -> Column:
-    """Page number of a comment page URL (canonical digits only)."""
+    """Page number of a comment page URL (canonical digits only); NULL when
+    it does not fit an int, as no walk reaches such a page."""
     u = _c(url)
-    return F.when(u.rlike(_PAGE_SUFFIX), F.regexp_extract(u, _PAGE_SUFFIX, 2).cast("int"))
+    return F.when(u.rlike(_PAGE_SUFFIX), F.regexp_extract(u, _PAGE_SUFFIX, 2).try_cast("int"))
 
 
 def query_param(url, name: str) -> Column:

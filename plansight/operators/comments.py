@@ -1,5 +1,5 @@
 """Public comments: the page walk of each comment request as joins,
-grouped minima and per-request windows over page rows.
+grouped minima and blocked running sums over page rows.
 
 The walk reads page 1, 2, … of an application's comments tab, accepts
 each comment whose text it has not seen before for the request, and stops
@@ -8,7 +8,8 @@ Whether a comment is new depends only on earlier comments, so the job
 first keeps the first comment per (request, text) across all pages, then
 cuts pages off and numbers the survivors.  No step gathers a request's
 comments into one task: de-duplication is a grouped minimum per text,
-and only page-level rows (one per page) are ordered per request.
+and only page-level rows (one per page) are ordered, a block of pages at
+a time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from plansight.functions import text as tx
 from plansight.functions import urls
 from plansight.operators.extract import explode_comments, parallel_for_parse, parse_comment_pages
+from plansight.operators.walk import walk_pages
+from plansight.session import materialize
 
 REQUEST = ("council", "app_id", "application_url")
 _DATE_LABEL = "Comment submitted date:"
@@ -57,7 +60,7 @@ def parsed_comment_pages(snapshots: DataFrame) -> DataFrame:
     return (
         parse_comment_pages(parallel_for_parse(pages))
         .withColumns({"base": urls.comment_page_base("url"), "page_no": urls.comment_page_no("url")})
-        .where(F.col("base").isNotNull())
+        .where(F.col("base").isNotNull() & F.col("page_no").isNotNull())
     )
 
 
@@ -110,27 +113,19 @@ def page_walk(pages: DataFrame, survivors: DataFrame) -> DataFrame:
 
     Adds new_comments (first occurrences on the page), ``accepted`` (the page
     is read and adds comments), ``stop`` (the walk ends here) and
-    ``offset`` (comments accepted on earlier pages).  The windows run over
-    page rows only, one row per page.
+    ``offset`` (comments accepted on earlier pages).  Only page rows, one
+    per page, take part (see :mod:`plansight.operators.walk`).
     """
     new = survivors.groupBy(*REQUEST, "page_no").agg(F.count(F.lit(1)).alias("new_comments"))
     p = pages.select(*REQUEST, "page_no", "status").join(new, [*REQUEST, "page_no"], "left").fillna(
         0, ["new_comments"]
     )
-    w = Window.partitionBy(*REQUEST).orderBy("page_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    good = ((F.col("status") == "ok") & (F.col("new_comments") > 0)).cast("int")
-    p = p.withColumns(
-        {
-            "_rn": F.row_number().over(w),
-            "_prev_good": F.coalesce(F.min(good).over(before), F.lit(1)),
-            "offset": F.coalesce(F.sum(F.col("new_comments")).over(before), F.lit(0)).cast("long"),
-        }
-    )
-    reached = (F.col("page_no") == F.col("_rn")) & (F.col("_prev_good") == 1)
-    return p.withColumns(
-        {"reached": reached, "accepted": reached & (good == 1), "stop": reached & (good == 0)}
-    ).drop("_rn", "_prev_good")
+    good = (F.col("status") == "ok") & (F.col("new_comments") > 0)
+    walked = walk_pages(p, list(REQUEST), ~good, F.col("new_comments"), "offset",
+                        carry=("status", "new_comments"))
+    return walked.withColumns(
+        {"accepted": F.col("reached") & ~F.col("ends"), "stop": F.col("reached") & F.col("ends")}
+    ).drop("ends")
 
 
 class CommentWalk:
@@ -146,7 +141,9 @@ class CommentWalk:
         self.requests = distinct_requests(requests)
         if parsed is None:
             parsed = parsed_comment_pages(snapshots)
-        self.pages = request_pages(self.requests, parsed)
+        # The usable pages feed the comments, the walk and the reports; they
+        # are parsed and written once rather than parsed again per branch.
+        self.pages = materialize(request_pages(self.requests, parsed), "comment_pages")
         self.comments = page_comments(self.pages)
         self.survivors = comment_dedup(self.comments)
         self.walk = page_walk(self.pages, self.survivors)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plansight.functions import text as tx
 from plansight.operators.extract import parse_search_pages, parallel_for_parse
+from plansight.operators.walk import walk_pages
+from plansight.session import materialize
 
 
 def registry_first(councils: DataFrame) -> DataFrame:
@@ -52,18 +54,20 @@ def search_pages(snapshots: DataFrame) -> DataFrame:
 
     Returns (search_id, page_no, snapshot_id, has_html, links, has_next).
     A page captured more than once keeps its lowest attempt, then the
-    smallest snapshot_id.
+    smallest snapshot_id.  The walk and its reports read these rows more
+    than once, so they are parsed and written once to the work folder.
     """
     pages = snapshots.where(
         (F.col("page_kind") == "search") & F.col("search_id").isNotNull() & (F.col("page_no") >= 1)
     ).select("snapshot_id", "search_id", "page_no", "attempt", "url", F.col("html").isNotNull().alias("has_html"), "html")
     parsed = parse_search_pages(parallel_for_parse(pages))
-    return (
+    return materialize(
         parsed.groupBy("search_id", "page_no")
         .agg(F.min(F.struct("attempt", "snapshot_id", "has_html", "links", "has_next")).alias("_p"))
         .select("search_id", "page_no", "_p.snapshot_id", "_p.has_html",
                 F.coalesce("_p.links", F.array().cast("array<string>")).alias("links"),
-                F.coalesce("_p.has_next", F.lit(False)).alias("has_next"))
+                F.coalesce("_p.has_next", F.lit(False)).alias("has_next")),
+        "search_pages",
     )
 
 
@@ -71,19 +75,13 @@ def search_page_cutoff(pages: DataFrame) -> DataFrame:
     """Pages the walk reaches: page 1, then page p+1 while page p is kept and
     has an enabled Next; a gap ends the walk.
 
-    Input rows are distinct per (search_id, page_no).  The window is per
-    search; adds ``links_before``, the links on earlier kept pages.
+    Input rows are distinct per (search_id, page_no).  Adds
+    ``links_before``, the links on earlier kept pages (see
+    :mod:`plansight.operators.walk`).
     """
-    w = Window.partitionBy("search_id").orderBy("page_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = pages.withColumns(
-        {
-            "_rn": F.row_number().over(w),
-            "_all_next": F.coalesce(F.min(F.col("has_next").cast("int")).over(before), F.lit(1)),
-            "links_before": F.coalesce(F.sum(F.size("links")).over(before), F.lit(0)).cast("long"),
-        }
-    )
-    return flagged.where((F.col("page_no") == F.col("_rn")) & (F.col("_all_next") == 1)).drop("_rn", "_all_next")
+    walked = walk_pages(pages, ["search_id"], ~F.col("has_next"), F.size("links"), "links_before",
+                        carry=("snapshot_id", "has_html", "links", "has_next"))
+    return walked.where("reached").drop("ends", "reached")
 
 
 def postcode_search(searches: DataFrame, councils: DataFrame, snapshots: DataFrame) -> DataFrame:

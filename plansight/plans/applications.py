@@ -14,7 +14,7 @@ from plansight.operators import addresses as addr
 from plansight.operators import applications as A
 from plansight.operators import extract as X
 from plansight.operators import search as S
-from plansight.session import run_folder
+from plansight.session import materialize, run_folder
 from plansight.sources import sinks
 from plansight.sources.tables import Tables
 
@@ -208,8 +208,12 @@ def decision_level_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def planning_report(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Per council: totals, postcode coverage, decision counts and top five
-    postcodes over the first ``n`` links of each search."""
-    e = enriched(spark, root).where(F.col("url_pos") <= n).select("council", "postcode", "decision")
+    postcodes over the first ``n`` links of each search.  The three parts
+    read one input, written once so the pages are parsed once."""
+    e = materialize(
+        enriched(spark, root).where(F.col("url_pos") <= n).select("council", "postcode", "decision"),
+        "planning_report_input",
+    )
     total = e.groupBy("council").agg(
         F.count(F.lit(1)).alias("_total"), F.count("postcode").alias("_with")
     )
