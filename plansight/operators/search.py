@@ -91,7 +91,12 @@ def postcode_search(searches: DataFrame, councils: DataFrame, snapshots: DataFra
     1 within the search in page then document order.  Numbering uses the
     per-page link counts, so link rows themselves are never sorted.
     """
-    kept = search_page_cutoff(search_pages(snapshots))
+    return kept_page_links(search_page_cutoff(search_pages(snapshots)), searches, councils)
+
+
+def kept_page_links(kept: DataFrame, searches: DataFrame, councils: DataFrame) -> DataFrame:
+    """The links of pages kept by :func:`search_page_cutoff`, for resolved
+    searches, as :func:`postcode_search` returns them."""
     resolved = resolve_searches(searches, councils).select("search_id", "council")
     return (
         kept.join(resolved, "search_id")

@@ -289,9 +289,10 @@ def search_coverage(spark: SparkSession, root: str) -> DataFrame:
         "search_id", F.col("url").isNotNull().alias("resolved"))
     captured = t.snapshots("search", "search_id", "page_no").groupBy("search_id").agg(
         F.countDistinct("page_no").alias("pages_captured"))
-    kept = S.search_page_cutoff(S.search_pages(t.snapshots("search"))).groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("pages_kept"))
-    recs = search_records(spark, root)
+    kept_pages = S.search_page_cutoff(S.search_pages(t.snapshots("search")))
+    kept = kept_pages.groupBy("search_id").agg(F.count(F.lit(1)).alias("pages_kept"))
+    found = S.kept_page_links(kept_pages, t.searches, t.councils)
+    recs = A.application_records(found.select("search_id", "url_pos", "council", "url"), t.page_snapshots)
     links = recs.groupBy("search_id").agg(
         F.count(F.lit(1)).alias("links"), F.count("reference").alias("records_ok"))
     out = looked.join(captured, "search_id", "left").join(kept, "search_id", "left").join(links, "search_id", "left")

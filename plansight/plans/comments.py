@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plansight.functions import dates
 from plansight.functions import text as tx
 from plansight.operators import addresses as addr
+from plansight.operators import applications as A
 from plansight.operators import comments as C
 from plansight.operators import extract as X
 from plansight.operators import graph, similarity
@@ -155,9 +156,10 @@ def council_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     reg = t.councils.select("council").where(F.col("council").isNotNull()).distinct()
     searches = S.resolve_searches(t.searches, t.councils).groupBy("council").agg(F.count(F.lit(1)).alias("searches"))
-    links = S.postcode_search(t.searches, t.councils, t.snapshots("search")).groupBy("council").agg(
-        F.count(F.lit(1)).alias("links"))
-    recs = apps.enriched(spark, root).where(F.col("reference").isNotNull()).groupBy("council").agg(
+    found = S.postcode_search(t.searches, t.councils, t.snapshots("search"))
+    links = found.groupBy("council").agg(F.count(F.lit(1)).alias("links"))
+    records = A.application_records(found.select("search_id", "url_pos", "council", "url"), t.page_snapshots)
+    recs = addr.address_enrich(records).where(F.col("reference").isNotNull()).groupBy("council").agg(
         F.count(F.lit(1)).alias("records_ok"), F.count("postcode").alias("with_postcode"))
     comments = accepted_comments(spark, root).select(S.requested_name("council").alias("council")).groupBy(
         "council").agg(F.count(F.lit(1)).alias("comments"))
