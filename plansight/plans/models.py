@@ -27,7 +27,10 @@ STANCES = ("Objects", "Supports", "Neutral")
 APPROVED = ("Approved", "Approve with Conditions", "Granted", "Prior Approval Not Required")
 REFUSED = ("Refused",)
 
-TEXT_FEATURES = 1 << 18
+# Hash buckets for comment and proposal words.  The texts use a few thousand
+# distinct words, so 65,536 buckets keep collisions rare; every optimizer
+# step ships dense coefficient and gradient vectors of this width.
+TEXT_FEATURES = 1 << 16
 # Category value standing for a missing one.
 UNKNOWN = "(unknown)"
 
