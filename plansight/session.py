@@ -75,15 +75,61 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/plansight/{job}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def materialize(df, job: str):
     """Write ``df`` once as Parquet under the shared work folder and return
     the table read back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
     once (a checkpoint of an uncached frame computes it twice) and keeps
-    the result columnar, so later reads prune columns.
+    the result columnar, so later reads prune columns.  The table is removed
+    when the application ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
+    hadoop_path, fs = _file_system(spark, path)
     df.write.parquet(path)
+    fs.deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, removed when the ``with`` block ends.
+
+    >>> with Scratch(spark, "components") as scratch:
+    ...     links = scratch.table(links)
+    ...     result = materialize(labels(links), "components")
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.paths: dict[int, str] = {}
+        self.made = 0
+
+    def table(self, df):
+        """``df`` written once and read back."""
+        self.made += 1
+        path = f"{self.folder}/{self.made}"
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(out)] = path
+        return out
+
+    def drop(self, table) -> None:
+        """Remove a table that ``table()`` returned, before the job ends."""
+        self._delete(self.paths.pop(id(table)))
+
+    def _delete(self, path: str) -> None:
+        hadoop_path, fs = _file_system(self.spark, path)
+        fs.delete(hadoop_path, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_exc) -> None:
+        self._delete(self.folder)
