@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from plansight.llm.text_arrays import LOWER, blocks, text_bytes, words
 from plansight.session import Scratch, materialize, ship_package
 
-#: Bytes of context.  A sequence of one byte more fills 40 of 63 bits.
-DEPTH = 4
+#: Bytes of context.  A sequence of one byte more fills 56 of 63 bits.
+DEPTH = 6
 #: Never part of UTF-8; stands before the first byte of a text and ends it.
 EDGE = 0xFF
 CHUNK_BYTES = 24 << 20
