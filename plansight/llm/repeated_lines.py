@@ -56,9 +56,11 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         found = docs.select(F.col(doc_id).alias("doc_id"), _text_key(F.col(text)).alias("text_key"),
                             F.posexplode(_lines(F.col(text))).alias("position", "line"))
         keyed = found.withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_characters)
-        ordered = scratch.table(
-            keyed.select(F.unhex(F.md5("line")).alias("line"), "doc_id", "position", "text_key")
-            .repartitionByRange("line", "doc_id").sortWithinPartitions("line", F.desc("doc_id"), "position"))
+        # Written first: finding the ranges reads the rows once more.
+        hashed = scratch.table(keyed.select(F.unhex(F.md5("line")).alias("line"), "doc_id", "position", "text_key"))
+        ordered = scratch.table(hashed.repartitionByRange("line", "doc_id")
+                                .sortWithinPartitions("line", F.desc("doc_id"), "position"))
+        scratch.drop(hashed)
         # Partial counts per sorted run; a key that spans several runs is
         # put together from one row of each.
         repeated = scratch.table(
