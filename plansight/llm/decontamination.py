@@ -112,17 +112,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
         windows = scratch.table(_windows(docs, anchors, doc_id, text))
 
         near = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda x: F.bit_count(x) <= RADIUS // 4)
-        listed = (fingerprints(items.select("size", "window").distinct(), "size", "window")
-                  .select("size", F.col("window").alias("item"), F.col("fingerprint").alias("item_print"),
-                          F.posexplode(_blocks("fingerprint")).alias("block", "value"))
-                  .select("size", "item", "item_print", "block", "value", F.explode(near).alias("change"))
-                  .withColumn("value", F.col("value").bitwiseXOR(F.col("change"))).drop("change"))
-        printed = (fingerprints(windows.select("size", "window").distinct(), "size", "window")
-                   .select("size", "window", "fingerprint", F.posexplode(_blocks("fingerprint")).alias("block", "value")))
+        of_items = scratch.table(fingerprints(items.select("size", "window").distinct(), "size", "window"))
+        of_windows = scratch.table(fingerprints(windows.select("size", "window").distinct(), "size", "window"))
+        # Only fingerprints are compared; the words join their pairs later.
+        listed = scratch.table(
+            of_items.select("size", F.col("fingerprint").alias("item_print")).distinct()
+            .select("*", F.posexplode(_blocks("item_print")).alias("block", "value"))
+            .select("size", "item_print", "block", "value", F.explode(near).alias("change"))
+            .select("size", "item_print", "block", F.col("value").bitwiseXOR(F.col("change")).alias("value")))
+        close = (of_windows.select("size", "fingerprint").distinct()
+                 .select("*", F.posexplode(_blocks("fingerprint")).alias("block", "value"))
+                 .join(listed, ["size", "block", "value"])
+                 .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+                 .select("size", "fingerprint", "item_print").distinct())
         pairs = scratch.table(
-            printed.join(listed, ["size", "block", "value"])
-            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("window", "item").distinct())
+            close.join(of_windows, ["size", "fingerprint"])
+            .join(of_items.select("size", F.col("fingerprint").alias("item_print"), F.col("window").alias("item")), ["size", "item_print"])
+            .select("window", "item"))
 
         left = _shingles(pairs.select("window").distinct(), "window")
         right = _shingles(pairs.select(F.col("item").alias("window")).distinct(), "window").toDF("item", "shingle", "item_weight")
