@@ -31,6 +31,12 @@ _CLOSES_P = frozenset(
         "section table ul"
     ).split()
 )
+# End tags of these close nothing beyond the table they are in.
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+# A stray end tag of a block closes nothing beyond these.
+_CELLS = frozenset(("caption", "table", "td", "th"))
+# A stray end tag of an inline element closes no block either.
+_BLOCKS = _CLOSES_P | _TABLE_PARTS | frozenset(("body", "dd", "dt", "li"))
 _HIDDEN = frozenset(("script", "style"))
 _ASCII_WS = re.compile(r"[ \t\n\f\r]+")
 
@@ -96,10 +102,17 @@ class _TreeBuilder(HTMLParser):
         if tag == "br":
             self.handle_starttag("br", [])
             return
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        if tag in ("table", "html", "body"):
+            boundary = ()
+        elif tag in _TABLE_PARTS:
+            boundary = ("table",)
+        else:
+            boundary = _CELLS if tag in _BLOCKS else _BLOCKS
+        self._pop_to((tag,), boundary)
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` has no meaning in HTML; browsers read it as a comment."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -142,6 +155,14 @@ def collapsed_text(node: Node) -> str:
     return " ".join(text(node).split())
 
 
+def _resolved(page_url: str | None, href: str) -> str:
+    """``href`` against the page URL, or as it is if it is no valid URL."""
+    try:
+        return urljoin(page_url, href) if page_url else href
+    except ValueError:
+        return href
+
+
 def search_page(page_url: str | None, html: str):
     """Links of ``a`` elements with class token 'summaryLink', resolved against
     the page URL (NULL without href), and whether the first Next candidate is
@@ -158,7 +179,7 @@ def search_page(page_url: str | None, html: str):
                 links.append(None)
             else:
                 href = href.strip(" \t\n\f\r")
-                links.append(urljoin(page_url, href) if page_url else href)
+                links.append(_resolved(page_url, href))
         if next_node is None:
             label = n.attrs.get("aria-label")
             if (label is not None and "Next" in label) or collapsed_text(n) == "Next":

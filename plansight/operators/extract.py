@@ -36,10 +36,7 @@ def _search_batches(batches):
                 links.append(None)
                 nexts.append(False)
                 continue
-            try:
-                lk, nx = H.search_page(u, h)
-            except Exception:
-                lk, nx = None, False
+            lk, nx = H.search_page(u, h)
             links.append(lk)
             nexts.append(nx)
         yield _replace_html(
@@ -60,10 +57,7 @@ def _table_batches(batches):
             if h is None:
                 out.append(None)
                 continue
-            try:
-                out.append(list(H.table_values(h).items()))
-            except Exception:
-                out.append(None)
+            out.append(list(H.table_values(h).items()))
         yield _replace_html(b, [("fields", pa.array(out, mtype))])
 
 
@@ -80,15 +74,12 @@ def _comment_batches(batches):
             if h is None:
                 out.append(None)
                 continue
-            try:
-                out.append(
-                    [
-                        {"raw_text": t, "raw_address": a, "raw_stance": s, "raw_date": d}
-                        for t, a, s, d in H.comments(h)
-                    ]
-                )
-            except Exception:
-                out.append(None)
+            out.append(
+                [
+                    {"raw_text": t, "raw_address": a, "raw_stance": s, "raw_date": d}
+                    for t, a, s, d in H.comments(h)
+                ]
+            )
         yield _replace_html(b, [("comments", pa.array(out, pa.list_(st)))])
 
 

@@ -128,14 +128,14 @@ def comment_store_dedup(spark: SparkSession, root: str) -> DataFrame:
     )
     out = run_folder(spark, "comment_store")
     one.withColumn("_part", F.col("council")).write.mode("overwrite").partitionBy("_part").parquet(out)
-    return spark.read.parquet(out).drop("_part").select(*one.columns)
+    return spark.read.schema(one.schema).parquet(out).select(*one.columns)
 
 
 def comments_sink(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Merge accepted comments into a copy of the stored comments."""
     run_ts = run_ts or datetime(2024, 1, 1, 0, 0, 0)
     store = run_folder(spark, "comment_store")
-    Tables(spark, root).comment_store.write.mode("overwrite").partitionBy("council").parquet(store)
+    sinks.write_store(Tables(spark, root).comment_store, store)
     return sinks.append_new_comments(accepted_comments(spark, root), store, run_ts)
 
 

@@ -142,7 +142,7 @@ def land_snapshots(rows: DataFrame, out: str) -> DataFrame:
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
     clean = drop_repeated_deliveries(checked.where(F.col("reason").isNull()).drop("reason"))
     clean.write.mode("overwrite").partitionBy("page_kind").parquet(out + "/clean")
-    return rows.sparkSession.read.parquet(out + "/clean").select(*META_COLUMNS)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out + "/clean").select(*META_COLUMNS)
 
 
 def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
