@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from plansight.llm.rows import free_names
 from plansight.session import Scratch, materialize, ship_package
@@ -82,7 +83,7 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                    bitmap("lost").alias("kept")), "keep_bitmaps")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def kept_text(text: pd.Series, kept: pd.Series) -> pd.Series:
     """The kept lines of each text, joined by newlines.  Lines after the end
     of the bitmap are kept."""
