@@ -79,7 +79,6 @@ def _estimate(zeros: Column, ones: Column) -> Column:
 def _bits(sequences_: DataFrame) -> DataFrame:
     """Eight rows per sequence: the context, the decision and its outcome.  A
     decision is named by the bits of the byte before it, with a leading 1."""
-    byte, i = F.col("sequence").bitwiseAND(F.lit(255)), F.col("i")
     rows = sequences_.select("*", F.explode(F.array(*map(F.lit, range(8)))).alias("i"))
     return rows.select(
         *sequences_.columns, F.shiftright("sequence", 8).alias("context"),
@@ -92,9 +91,9 @@ def sequence_probabilities(counts: DataFrame) -> DataFrame:
     the others, from (sequence, n), where n is 0 for sequences only asked for."""
     spark = counts.sparkSession
     with Scratch(spark, "context_tree") as scratch:
-        decisions = scratch.table(_bits(counts))
+        counts = scratch.table(counts)
         n = F.col("n").cast("double")
-        leaf = decisions.where("n > 0").groupBy("context", "decision").agg(
+        leaf = _bits(counts.where("n > 0")).groupBy("context", "decision").agg(
             F.sum(F.when(F.col("bit") == 0, n).otherwise(0.0)).alias("zeros"),
             F.sum(F.when(F.col("bit") == 1, n).otherwise(0.0)).alias("ones"))
         # own: weight of a node's own estimate against its children's.
@@ -123,6 +122,7 @@ def sequence_probabilities(counts: DataFrame) -> DataFrame:
                     "context", "decision", (F.col("told") + F.col("left") * F.col("own") * one).alias("told"),
                     (F.col("left") * (1 - F.col("own"))).alias("left"))
             answers.append(scratch.table(now))
+            scratch.drop(level)
 
         # The deepest context that the training texts have.
         def at_depth(rows: DataFrame, depth: int) -> DataFrame:
@@ -130,7 +130,9 @@ def sequence_probabilities(counts: DataFrame) -> DataFrame:
             return rows.withColumn("up", F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))).join(
                 table, ["up", "decision"], "left").drop("up")
 
-        found, rest = [], decisions.select("sequence", "context", "decision", "bit")
+        # All contexts of a counted sequence are there; only others look further up.
+        seen = _bits(counts.where("n > 0")).select("sequence", "context", "decision", "bit")
+        found, rest = [at_depth(seen, DEPTH)], _bits(counts.where("n = 0")).select("sequence", "context", "decision", "bit")
         for depth in range(DEPTH, -1, -1):
             rows = scratch.table(at_depth(rest, depth))
             found.append(rows.where("one IS NOT NULL"))
