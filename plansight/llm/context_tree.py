@@ -6,17 +6,17 @@ estimates the next bit from its own counts (Krichevsky-Trofimov), and the
 tree mixes the estimates of all depths by how well each would have coded
 the training texts (Willems, Shtarkov and Tjalkens, 1995).
 
-The tree is a set of tables, one per depth, built by grouping and joining;
-it grows with the training texts and is never held by one machine.  To
-score texts they are dealt into chunks.  Each chunk asks the tables for the
-byte sequences and words that it holds, once each, and gets the answers
-together with its texts.
+Texts are dealt into chunks.  Each chunk lists the distinct byte sequences and
+words that it holds, with their counts in the training texts, and sends them
+to the part of the tree that their two nearest bytes of context belong to.
+A part adds up the counts of all chunks, builds its subtrees and sends every
+chunk the probabilities that it asked for.  Only the top of the tree, at most
+65,280 nodes, is put together from all parts first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from plansight.session import Scratch, materialize, ship_package
 
 #: Bytes of context.  A sequence of one byte more fills 56 of 63 bits.
 DEPTH = 6
+#: Bytes of context of the nodes that one small table holds for all tasks.
+TOP = 1
 #: Never part of UTF-8; stands before the first byte of a text and ends it.
 EDGE = 0xFF
 CHUNK_BYTES = 24 << 20
@@ -64,88 +66,107 @@ def sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return packed[used], number[kept], at
 
 
-def _log_gamma(x: Column) -> Column:
+def near_first(sequences_: np.ndarray) -> np.ndarray:
+    """Sequences with the context byte next to the coded one highest, so that
+    all that share their nearest bytes lie together when sorted."""
+    context = (sequences_ >> 8).astype(np.uint64).byteswap() >> np.uint64(64 - 8 * DEPTH)
+    return context.astype(np.int64) << 8 | sequences_ & 255
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series at x + 6, brought back to x."""
     z = x + 6
-    return ((z - 0.5) * F.log(z) - z + F.lit(0.5 * np.log(2 * np.pi)) + 1 / (12 * z) - 1 / (360 * z * z * z)
-            - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)))
-
-
-def _estimate(zeros: Column, ones: Column) -> Column:
-    """Log-probability that a Krichevsky-Trofimov estimator gives the counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - F.lit(np.log(np.pi))
-
-
-def _bits(sequences_: DataFrame) -> DataFrame:
-    """Eight rows per sequence: the context, the decision and its outcome.  A
-    decision is named by the bits of the byte before it, with a leading 1."""
-    rows = sequences_.select("*", F.explode(F.array(*map(F.lit, range(8)))).alias("i"))
-    return rows.select(
-        *sequences_.columns, F.shiftright("sequence", 8).alias("context"),
-        F.expr("shiftleft(1, i) | shiftright(cast(sequence & 255 as int), 8 - i)").alias("decision"),
-        F.expr("shiftright(cast(sequence & 255 as int), 7 - i) & 1").alias("bit"))
-
-
-def sequence_probabilities(counts: DataFrame) -> DataFrame:
-    """(sequence, log_probability): log10 of the last byte's probability after
-    the others, from (sequence, n), where n is 0 for sequences only asked for."""
-    spark = counts.sparkSession
-    with Scratch(spark, "context_tree") as scratch:
-        counts = scratch.table(counts)
-        n = F.col("n").cast("double")
-        leaf = _bits(counts.where("n > 0")).groupBy("context", "decision").agg(
-            F.sum(F.when(F.col("bit") == 0, n).otherwise(0.0)).alias("zeros"),
-            F.sum(F.when(F.col("bit") == 1, n).otherwise(0.0)).alias("ones"))
-        # own: weight of a node's own estimate against its children's.
-        levels = [scratch.table(leaf.withColumn("mixed", _estimate(F.col("zeros"), F.col("ones"))).withColumn("own", F.lit(1.0)))]
-        for depth in range(DEPTH - 1, -1, -1):
-            up = levels[0].groupBy(F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context"), "decision").agg(
-                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-            gain = F.col("below") - F.col("alone")
-            up = up.withColumn("alone", _estimate(F.col("zeros"), F.col("ones")))
-            larger = F.greatest("below", "alone")
-            up = up.withColumn("mixed", larger + F.log((F.exp(F.col("below") - larger) + F.exp(F.col("alone") - larger)) / 2))
-            levels.insert(0, scratch.table(up.withColumn("own", 1 / (1 + F.exp(F.least(gain, F.lit(700.0)))))
-                                           .select("context", "decision", "zeros", "ones", "mixed", "own")))
-
-        # From the root down: what the depths so far say (told) and the weight
-        # left for deeper ones (left).  A context never seen says one half.
-        one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        answers = []
-        for depth, level in enumerate(levels):
-            if depth == 0:
-                now = level.select("context", "decision", (F.col("own") * one).alias("told"), (1 - F.col("own")).alias("left"))
-            else:
-                parent = answers[-1].select(F.col("context").alias("up"), "decision", "told", "left")
-                now = level.withColumn("up", F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))).join(
-                    parent, ["up", "decision"]).select(
-                    "context", "decision", (F.col("told") + F.col("left") * F.col("own") * one).alias("told"),
-                    (F.col("left") * (1 - F.col("own"))).alias("left"))
-            answers.append(scratch.table(now))
-            scratch.drop(level)
-
-        # The deepest context that the training texts have.
-        def at_depth(rows: DataFrame, depth: int) -> DataFrame:
-            table = answers[depth].select(F.col("context").alias("up"), "decision", (F.col("told") + F.col("left") / 2).alias("one"))
-            return rows.withColumn("up", F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))).join(
-                table, ["up", "decision"], "left").drop("up")
-
-        # All contexts of a counted sequence are there; only others look further up.
-        seen = _bits(counts.where("n > 0")).select("sequence", "context", "decision", "bit")
-        found, rest = [at_depth(seen, DEPTH)], _bits(counts.where("n = 0")).select("sequence", "context", "decision", "bit")
-        for depth in range(DEPTH, -1, -1):
-            rows = scratch.table(at_depth(rest, depth))
-            found.append(rows.where("one IS NOT NULL"))
-            rest = rows.where("one IS NULL").drop("one")
-        found.append(rest.withColumn("one", F.lit(0.5)))
-        bits = reduce(DataFrame.union, found)
-        return materialize(bits.groupBy("sequence").agg(F.sum(F.log10(
-            F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log_probability")), "context_tree")
-
-
-_COUNTS = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("item", pa.int64()), ("n", pa.int64())])
-#: Kinds of items that a chunk counts and asks for, and the key of a chunk's total.
+    return ((z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+            - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)))
+
+
+def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of nodes with these counts, whose children code them with log-probability
+    ``below``: the mixed log-probability, the weight of the node's own
+    Krichevsky-Trofimov estimate, and what that says for a one.  A node without
+    counts says one half and adds nothing."""
+    alone = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    alone[zeros + ones == 0] = 0
+    one = (ones + 0.5) / (zeros + ones + 1)
+    if below is None:
+        return alone, np.ones(len(alone)), one
+    return np.logaddexp(below, alone) - np.log(2), 1 / (1 + np.exp(np.minimum(below - alone, 700))), one
+
+
+def _decisions(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    """The nodes below the top of the tree, for each of the eight decisions of
+    a byte: order of the sequences, their outcomes, the levels from the
+    deepest up as (node of each entry one level deeper, weight, estimate), and
+    for the highest level its place in the top, counts and log-probability."""
+    context, symbol = keys >> 8, keys & 255
+    for i in range(8):
+        node = (1 << i | symbol >> (8 - i)) << 8 * DEPTH | context
+        order = np.argsort(node)
+        node, bit = node[order], (symbol[order] >> (7 - i) & 1).astype(bool)
+        ones = np.where(bit, counts[order], 0).astype(float)
+        zeros, mixed, levels = counts[order] - ones, None, []
+        for depth in range(DEPTH, TOP, -1):
+            new = np.concatenate([[True], node[1:] != node[:-1]])
+            starts = np.flatnonzero(new)
+            zeros, ones = np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+            mixed, own, one = _weigh(zeros, ones, None if mixed is None else np.add.reduceat(mixed, starts))
+            levels.append((np.cumsum(new) - 1, own, one))
+            node = node[starts] >> 8
+        yield order, bit, levels, (node & 255) << 8 | node >> 8, zeros, ones, mixed
+
+
+def top_sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What these sequences add to the nodes with one byte of context, named
+    256 * context + decision: zeros, ones and the log-probability below."""
+    sums = np.zeros((3, 1 << 16))
+    for *_, place, zeros, ones, mixed in _decisions(keys, counts):
+        sums += [np.bincount(place, x, 1 << 16) for x in (zeros, ones, mixed)]
+    return sums
+
+
+def top_answers(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the sums over all sequences: for each node with one byte of
+    context, what it and the root say for a one, and the weight left."""
+    mixed, own, one = _weigh(*sums)
+    over_contexts = lambda x: x.reshape(256, 256).sum(axis=0)
+    _, root, first = _weigh(over_contexts(sums[0]), over_contexts(sums[1]), over_contexts(mixed))
+    told, left = np.tile(root * first, 256), np.tile(1 - root, 256)
+    return told + left * own * one, left * (1 - own)
+
+
+def log_probabilities(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 of the probability of each sequence's last byte after the others.
+    ``keys`` are distinct and hold all sequences with the same two nearest
+    bytes of context; a count of 0 marks one that is only asked for."""
+    total = np.zeros(len(keys))
+    for order, bit, levels, place, *_ in _decisions(keys, counts):
+        told, left = top[0][place], top[1][place]
+        for nodes, own, one in reversed(levels):
+            told, left = (told + left * own * one)[nodes], (left * (1 - own))[nodes]
+        total[order] += np.log10(np.where(bit, told, 1 - told))
+    return total
+
+
+#: Kinds of items that a chunk counts and asks for, and the kind of its number of tokens.
 _SEQUENCE, _WORD, _TOTAL = 0, 1, 2
+_ASKED = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("part", pa.int32()), ("items", pa.binary()), ("counts", pa.binary())])
+_TOLD = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("items", pa.binary()), ("answers", pa.binary())])
+_SUMS = pa.schema([("kind", pa.int8()), ("node", pa.int32()), ("zeros", pa.float64()), ("ones", pa.float64()), ("below", pa.float64())])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int64(): "long", pa.int32(): "int", pa.int8(): "byte", pa.binary(): "binary", pa.float64(): "double"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, all first bytes before all second ones: small numbers
+    then leave long runs of zeros, which Spark's compression removes."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +174,10 @@ def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return keys, np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
 
 
-def _count_chunk(table: pa.Table) -> pa.Table:
-    """Items of a chunk of texts, with their count in the training texts."""
+def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
+    """Items of a chunk of texts, with their count in the training texts: one
+    row for each part of the items.  The two nearest bytes of context decide
+    the part of a sequence."""
     data, offsets = text_bytes(table.column("text"))
     train = table.column("train").to_numpy()
     found = {_SEQUENCE: ([], []), _WORD: ([], [])}
@@ -165,15 +188,47 @@ def _count_chunk(table: pa.Table) -> pa.Table:
         keys, ids, starts = sequences(own, at)
         hashes, first = words(own, at)
         known, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-        for kind, names, which, lengths in ((_SEQUENCE, keys, ids, np.diff(starts)), (_WORD, known, numbers, np.diff(first))):
+        for kind, names, which, lengths in ((_SEQUENCE, near_first(keys), ids, np.diff(starts)), (_WORD, known, numbers, np.diff(first))):
             found[kind][0].append(names)
             found[kind][1].append(np.bincount(which, np.repeat(learn, lengths), len(names)))
         tokens += int((np.diff(first) + 1) @ learn)
     chunk = table.column("chunk")[0].as_py()
-    parts = [(_TOTAL, np.zeros(1, np.int64), np.array([tokens]))]
-    parts += [(kind, *_gather(*lists)) for kind, lists in found.items()]
-    return pa.concat_tables([pa.table(
-        [np.full(len(keys), chunk), np.full(len(keys), kind, np.int8), keys, counts], schema=_COUNTS) for kind, keys, counts in parts])
+    rows = [(chunk, _TOTAL, 0, b"", _pack(np.array([tokens])))]
+    for kind, lists in found.items():
+        keys, counts = _gather(*lists)
+        near = keys >> 8 * (DEPTH - TOP) if kind == _SEQUENCE else keys
+        part = ((near & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)):
+            rows_ = order[cuts[p]:cuts[p + 1]]
+            rows.append((chunk, kind, int(p), _pack(np.diff(keys[rows_], prepend=0)), _pack(counts[rows_])))
+    return pa.table(list(map(list, zip(*rows))), schema=_ASKED)
+
+
+def _part(table: pa.Table) -> tuple[int, list[np.ndarray], np.ndarray, np.ndarray]:
+    """Kind of a part, the items of each chunk, and the distinct items with
+    their counts in all chunks."""
+    items = [np.cumsum(_unpack(x.as_py())) for x in table.column("items")]
+    return table.column("kind")[0].as_py(), items, *_gather(items, [_unpack(x.as_py()) for x in table.column("counts")])
+
+
+def _sum_part(table: pa.Table) -> pa.Table:
+    """What a part adds to the top of the tree; of words, how many are known."""
+    kind, _, keys, counts = _part(table)
+    sums = top_sums(keys, counts) if kind == _SEQUENCE else np.array([[np.count_nonzero(counts)], [0], [0]], float)
+    nodes = np.flatnonzero(sums.any(axis=0))
+    return pa.table([np.full(len(nodes), kind, np.int8), nodes.astype(np.int32), *sums[:, nodes]], schema=_SUMS)
+
+
+def _answer_part(table: pa.Table, top: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """For each chunk its items of this part, with the log-probability of
+    sequences (to 36 binary digits) and the count of words."""
+    kind, items, keys, counts = _part(table)
+    if kind == _SEQUENCE:
+        counts = log_probabilities(keys, counts, top).view(np.int64) & ~0xFFFF
+    answers = [_pack(counts[np.searchsorted(keys, own)]) for own in items]
+    return pa.table([table.column("chunk"), table.column("kind"), table.column("items"), pa.array(answers, pa.binary())], schema=_TOLD)
 
 
 _SCORES = ("doc_id {}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
@@ -196,32 +251,41 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                        F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
+    parts = min(4 * (size // CHUNK_BYTES + 1), 1 << 16)
     with Scratch(spark, "text_scores") as scratch:
-        asked = scratch.table(rows.groupBy("chunk").applyInArrow(_count_chunk, "chunk long, kind byte, item long, n long"))
-        totals = asked.where(F.col("kind") == _TOTAL).agg(F.sum("n")).first()[0] or 0
-        counts = asked.where(F.col("kind") != _TOTAL).groupBy("kind", "item").agg(F.sum("n").alias("n"))
-        tree = sequence_probabilities(counts.where(F.col("kind") == _SEQUENCE).select(F.col("item").alias("sequence"), "n"))
-        known = scratch.table(counts.where((F.col("kind") == _WORD) & (F.col("n") > 0)))
-        distinct = known.count() + (totals > 0)
+        asked = scratch.table(rows.groupBy("chunk").applyInArrow(lambda t: _count_chunk(t, parts), _ddl(_ASKED)))
+        totals = sum(int(_unpack(r["counts"])[0]) for r in asked.where(F.col("kind") == _TOTAL).select("counts").toLocalIterator())
+        by_part = asked.where(F.col("kind") != _TOTAL).groupBy("kind", "part")
+        # At most 256 contexts times 255 decisions, whatever the size of the input.
+        top = by_part.applyInArrow(_sum_part, _ddl(_SUMS)).groupBy("kind", "node").agg(
+            F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
+        sums = np.zeros((3, 1 << 16))
+        for kind, node, *values in top:
+            if kind == _SEQUENCE:
+                sums[:, node] = values
+        distinct = int(sum(r[2] for r in top if r[0] == _WORD)) + (totals > 0)
+        answers = top_answers(sums)
+        told = by_part.applyInArrow(lambda t: _answer_part(t, answers), _ddl(_TOLD))
         ends = rows.where("train").count()
         weight = 0.1 * (distinct + 1) + totals
-        word = known.select("kind", "item", F.log10((F.col("n") + 0.1) / weight).alias("value"))
-        answers = word.union(tree.select(F.lit(_SEQUENCE).cast("byte"), "sequence", "log_probability"))
-        told = asked.select("chunk", "kind", "item").join(answers, ["kind", "item"])
         unknown, end = float(np.log10(0.1 / weight)), float(np.log10((ends + 0.1) / weight))
 
         def score(texts: pa.Table, told: pa.Table) -> pa.Table:
             data, offsets = text_bytes(texts.column("text"))
-            kind, item, value = (told.column(c).to_numpy() for c in ("kind", "item", "value"))
-            tables = []
-            for k in (_SEQUENCE, _WORD):
-                order = np.argsort(item[kind == k])
-                tables.append((item[kind == k][order], value[kind == k][order]))
+            kinds, tables = told.column("kind").to_numpy(), []
+            for k, form in ((_SEQUENCE, np.float64), (_WORD, np.int64)):
+                own = told.filter(pa.array(kinds == k))
+                item = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(x.as_py())) for x in own.column("items"))])
+                value = np.concatenate([np.zeros(0, form), *(_unpack(x.as_py(), form) for x in own.column("answers"))])
+                if k == _WORD:
+                    item, value = item[value > 0], np.log10((value[value > 0] + 0.1) / weight)
+                order = np.argsort(item)
+                tables.append((item[order], value[order]))
             sums = {name: [] for name in ("tokens", "known", "base", "score", "length")}
             for lo, hi in blocks(offsets):
                 own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
                 keys, ids, starts = sequences(own, at)
-                worth = tables[0][1][np.searchsorted(tables[0][0], keys)][ids]
+                worth = tables[0][1][np.searchsorted(tables[0][0], near_first(keys))][ids]
                 hashes, first = words(own, at)
                 hashes = hashes.view(np.int64)
                 have, scores = tables[1]
