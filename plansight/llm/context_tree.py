@@ -35,42 +35,20 @@ EDGE = 0xFF
 CHUNK_BYTES = 24 << 20
 
 
-def sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct sequences of DEPTH + 1 bytes in a block of texts, the
-    number of the sequence that ends at each byte or end of a text, and each
-    text's offset among these."""
-    ends = offsets[1:] - offsets[0] + np.arange(1, len(offsets)) * DEPTH
-    size = int(ends[-1]) + DEPTH
-    padded = np.full(size, EDGE, np.uint8)
-    lengths = np.diff(offsets)
-    where = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)) * DEPTH, lengths)
-    padded[where] = LOWER[data]
-    # Number the bytes, then the pairs of a number and a next byte, and so on.
-    symbols, codes = np.unique(padded, return_inverse=True)
-    packed, ids, width = symbols.astype(np.int64), codes, len(symbols)
-    for _ in range(DEPTH):
-        joined = ids[:-1] * width + codes[len(codes) - len(ids) + 1:]
-        used = np.flatnonzero(np.bincount(joined, minlength=1))
-        number = np.zeros(used[-1] + 1, np.int64)
-        number[used] = np.arange(len(used))
-        packed = packed[used // width] << 8 | symbols[used % width].astype(np.int64)
-        ids = number[joined]
-    # Sequence i ends at padded byte i + DEPTH.  Each text has its bytes and one end.
-    firsts = ends - lengths
+def sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte and each end of the texts the sequence of DEPTH bytes
+    before it and itself, and each text's offset among these.
+
+    The byte just before the last one is the highest, so that all sequences
+    with the same nearest context lie together when sorted."""
+    lengths, n = np.diff(offsets), len(offsets) - 1
+    padded = np.full(len(data) + (n + 1) * DEPTH, EDGE, np.int64)
+    padded[np.arange(len(data)) + np.repeat(np.arange(1, n + 1) * DEPTH, lengths)] = LOWER[data]
+    keys = padded[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        keys |= padded[DEPTH - back:-back] << 8 * (DEPTH + 1 - back)
     at = np.concatenate([[0], np.cumsum(lengths + 1)])
-    places = np.arange(at[-1]) + np.repeat(firsts - DEPTH - at[:-1], lengths + 1)
-    kept = ids[places]
-    used = np.flatnonzero(np.bincount(kept, minlength=1))
-    number = np.zeros(len(packed), np.int64)
-    number[used] = np.arange(len(used))
-    return packed[used], number[kept], at
-
-
-def near_first(sequences_: np.ndarray) -> np.ndarray:
-    """Sequences with the context byte next to the coded one highest, so that
-    all that share their nearest bytes lie together when sorted."""
-    context = (sequences_ >> 8).astype(np.uint64).byteswap() >> np.uint64(64 - 8 * DEPTH)
-    return context.astype(np.int64) << 8 | sequences_ & 255
+    return keys[np.arange(at[-1]) + np.repeat(np.arange(n) * (DEPTH - 1), lengths + 1)], at
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -185,12 +163,16 @@ def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
     for lo, hi in blocks(offsets):
         own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
         learn = train[lo:hi].astype(np.int64)
-        keys, ids, starts = sequences(own, at)
+        keys, starts = sequences(own, at)
+        # The lowest bit says whether a sequence is one to learn from.
+        keys = np.sort(keys << 1 | np.repeat(learn, np.diff(starts)))
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] >> 1 != keys[:-1] >> 1]))
+        found[_SEQUENCE][0].append(keys[new] >> 1)
+        found[_SEQUENCE][1].append(np.add.reduceat(keys & 1, new))
         hashes, first = words(own, at)
         known, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-        for kind, names, which, lengths in ((_SEQUENCE, near_first(keys), ids, np.diff(starts)), (_WORD, known, numbers, np.diff(first))):
-            found[kind][0].append(names)
-            found[kind][1].append(np.bincount(which, np.repeat(learn, lengths), len(names)))
+        found[_WORD][0].append(known)
+        found[_WORD][1].append(np.bincount(numbers, np.repeat(learn, np.diff(first)), len(known)))
         tokens += int((np.diff(first) + 1) @ learn)
     chunk = table.column("chunk")[0].as_py()
     rows = [(chunk, _TOTAL, 0, b"", _pack(np.array([tokens])))]
@@ -284,8 +266,9 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
             sums = {name: [] for name in ("tokens", "known", "base", "score", "length")}
             for lo, hi in blocks(offsets):
                 own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-                keys, ids, starts = sequences(own, at)
-                worth = tables[0][1][np.searchsorted(tables[0][0], near_first(keys))][ids]
+                keys, starts = sequences(own, at)
+                order, worth = np.argsort(keys), np.zeros(len(keys))
+                worth[order] = tables[0][1][np.searchsorted(tables[0][0], keys[order])]
                 hashes, first = words(own, at)
                 hashes = hashes.view(np.int64)
                 have, scores = tables[1]
