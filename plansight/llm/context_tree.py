@@ -32,23 +32,34 @@ DEPTH = 6
 TOP = 1
 #: Never part of UTF-8; stands before the first byte of a text and ends it.
 EDGE = 0xFF
-CHUNK_BYTES = 24 << 20
+#: Bytes of the texts that one task counts or scores at once.
+CHUNK_BYTES = 16 << 20
+#: Bytes for which NumPy holds arrays of 64-bit values at once.
+PIECE = 1 << 20
 
 
-def sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sequences(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each byte and each end of the texts the sequence of DEPTH bytes
-    before it and itself, and each text's offset among these.
+    before it and itself, and the number of its text, a million or so at once.
 
     The byte just before the last one is the highest, so that all sequences
     with the same nearest context lie together when sorted."""
     lengths, n = np.diff(offsets), len(offsets) - 1
-    padded = np.full(len(data) + (n + 1) * DEPTH, EDGE, np.int64)
-    padded[np.arange(len(data)) + np.repeat(np.arange(1, n + 1) * DEPTH, lengths)] = LOWER[data]
-    keys = padded[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        keys |= padded[DEPTH - back:-back] << 8 * (DEPTH + 1 - back)
-    at = np.concatenate([[0], np.cumsum(lengths + 1)])
-    return keys[np.arange(at[-1]) + np.repeat(np.arange(n) * (DEPTH - 1), lengths + 1)], at
+    padded = np.full(len(data) + (n + 1) * DEPTH, EDGE, np.uint8)
+    ends = offsets[1:] + np.arange(1, n + 1) * DEPTH
+    for first, last, end in zip(offsets, offsets[1:], ends):
+        padded[end - (last - first):end] = LOWER[data[first:last]]
+    for low in range(DEPTH, len(padded), PIECE):
+        part = padded[low - DEPTH:low + PIECE].astype(np.int64)
+        keys = part[DEPTH:].copy()
+        for back in range(1, DEPTH + 1):
+            keys |= part[DEPTH - back:-back] << 8 * (DEPTH + 1 - back)
+        place = np.arange(low, low + len(keys))
+        text = np.searchsorted(ends, place)
+        # Of the edges between two texts only the first one is an end.
+        own = text < n
+        own[own] = place[own] >= (ends - lengths)[text[own]]
+        yield keys[own], text[own]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -160,20 +171,20 @@ def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
     train = table.column("train").to_numpy()
     found = {_SEQUENCE: ([], []), _WORD: ([], [])}
     tokens = 0
-    for lo, hi in blocks(offsets):
-        own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-        learn = train[lo:hi].astype(np.int64)
-        keys, starts = sequences(own, at)
+    learn = train.astype(np.int64)
+    for keys, text in sequences(data, offsets):
         # The lowest bit says whether a sequence is one to learn from.
-        keys = np.sort(keys << 1 | np.repeat(learn, np.diff(starts)))
+        keys = np.sort(keys << 1 | learn[text])
         new = np.flatnonzero(np.concatenate([[True], keys[1:] >> 1 != keys[:-1] >> 1]))
         found[_SEQUENCE][0].append(keys[new] >> 1)
         found[_SEQUENCE][1].append(np.add.reduceat(keys & 1, new))
+    for lo, hi in blocks(offsets, PIECE):
+        own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
         hashes, first = words(own, at)
         known, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
         found[_WORD][0].append(known)
-        found[_WORD][1].append(np.bincount(numbers, np.repeat(learn, np.diff(first)), len(known)))
-        tokens += int((np.diff(first) + 1) @ learn)
+        found[_WORD][1].append(np.bincount(numbers, np.repeat(learn[lo:hi], np.diff(first)), len(known)))
+        tokens += int((np.diff(first) + 1) @ learn[lo:hi])
     chunk = table.column("chunk")[0].as_py()
     rows = [(chunk, _TOTAL, 0, b"", _pack(np.array([tokens])))]
     for kind, lists in found.items():
@@ -233,7 +244,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                        F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
-    parts = min(4 * (size // CHUNK_BYTES + 1), 1 << 16)
+    parts = min(2 * (size // CHUNK_BYTES + 1), 1 << 16)
     with Scratch(spark, "text_scores") as scratch:
         asked = scratch.table(rows.groupBy("chunk").applyInArrow(lambda t: _count_chunk(t, parts), _ddl(_ASKED)))
         totals = sum(int(_unpack(r["counts"])[0]) for r in asked.where(F.col("kind") == _TOTAL).select("counts").toLocalIterator())
@@ -263,12 +274,14 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                     item, value = item[value > 0], np.log10((value[value > 0] + 0.1) / weight)
                 order = np.argsort(item)
                 tables.append((item[order], value[order]))
-            sums = {name: [] for name in ("tokens", "known", "base", "score", "length")}
-            for lo, hi in blocks(offsets):
+            worth = np.zeros(len(texts))
+            for keys, text in sequences(data, offsets):
+                order = np.argsort(keys)
+                answers = tables[0][1][np.searchsorted(tables[0][0], keys[order])]
+                worth += np.bincount(text[order], answers, len(texts))
+            sums = {name: [] for name in ("tokens", "known", "base")}
+            for lo, hi in blocks(offsets, PIECE):
                 own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-                keys, starts = sequences(own, at)
-                order, worth = np.argsort(keys), np.zeros(len(keys))
-                worth[order] = tables[0][1][np.searchsorted(tables[0][0], keys[order])]
                 hashes, first = words(own, at)
                 hashes = hashes.view(np.int64)
                 have, scores = tables[1]
@@ -279,14 +292,12 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 sums["tokens"].append(np.diff(first) + 1)
                 sums["known"].append(total(hit, first).astype(np.int64) + (ends > 0))
                 sums["base"].append(total(base, first) + end)
-                sums["score"].append(total(worth, starts))
-                sums["length"].append(np.diff(starts))
             joined = {k: np.concatenate(v) if v else np.zeros(0) for k, v in sums.items()}
             return pa.table({
                 "doc_id": texts.column("doc_id"), "train": texts.column("train"),
                 "n_tokens": joined["tokens"].astype(np.int64), "n_known": joined["known"].astype(np.int64),
-                "train_tokens": np.full(len(texts), totals), "base_score": joined["base"], "score": joined["score"],
-                "bits_per_byte": -joined["score"] / np.log10(2) / np.maximum(joined["length"], 1)})
+                "train_tokens": np.full(len(texts), totals), "base_score": joined["base"], "score": worth,
+                "bits_per_byte": -worth / np.log10(2) / (np.diff(offsets) + 1)})
 
         return materialize(rows.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
             score, _SCORES.format(rows.schema["doc_id"].dataType.simpleString())), "text_scores")
