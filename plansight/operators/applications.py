@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plansight import schemas
 from plansight.functions import urls
 from plansight.operators.extract import parallel_for_parse, parse_table_pages
+from plansight.session import materialize
 
 SUMMARY_COLS = tuple(c for _, c in schemas.SUMMARY_FIELDS)
 DETAILS_COLS = tuple(c for _, c in schemas.DETAILS_FIELDS)
@@ -91,6 +92,38 @@ def application_table(snapshots: DataFrame, max_retries: int = 3) -> DataFrame:
     return summary_details_join(winners, details_fields(snapshots, only_first_attempt=True, distinct=False))
 
 
+def pages_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
+    """The snapshots that records of the requested urls are made from, so that
+    no other page is parsed."""
+    wanted = requests.select(F.col("url").alias("_wanted"))
+    wanted = wanted.union(wanted.select(urls.details_url("_wanted"))).distinct()
+    return snapshots.join(wanted, snapshots["url"].eqNullSafe(wanted["_wanted"]), "left_semi")
+
+
+def refresh_records(store: DataFrame, snapshots: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Stored application records brought up to date with newly landed pages.
+
+    ``snapshots`` are all captured pages, ``arrived`` those that the store has
+    not seen.  Only applications with an arrived page are parsed again.
+    Returns the records of all snapshots with ``change``: 'new', 'changed' or
+    'same'."""
+    known = snapshots.where(F.col("page_kind") == "summary").select("url").distinct()
+    new = arrived.select(F.col("page_kind").alias("_kind"), F.col("url").alias("_new")).distinct()
+    touched = materialize(known.join(new, (
+        (F.col("_kind") == "summary") & F.col("url").eqNullSafe(F.col("_new"))), "left_semi").union(
+        known.join(new, (F.col("_kind") == "details") & (urls.details_url("url") == F.col("_new")), "left_semi")
+    ).distinct(), "refreshed_urls")
+    touched_key = touched.select(F.col("url").alias("_touched"))
+    same_url = F.col("url").eqNullSafe(F.col("_touched"))
+    fresh = application_table(pages_of(snapshots, touched)).join(touched_key, same_url, "left_semi")
+    before = store.select(F.col("url").alias("_touched"), F.struct(*schemas.RECORD_FIELDS).alias("_before"))
+    change = F.when(F.col("_before").isNull(), "new").when(
+        F.struct(*schemas.RECORD_FIELDS).eqNullSafe(F.col("_before")), "same").otherwise("changed")
+    columns = ["url", *schemas.RECORD_FIELDS]
+    return fresh.join(before, same_url, "left").select(*columns, change.alias("change")).union(
+        store.join(touched_key, same_url, "left_anti").select(*columns, F.lit("same")))
+
+
 def application_records(requests: DataFrame, snapshots: DataFrame, max_retries: int = 3) -> DataFrame:
     """Exactly one record per request row, repeats included.
 

@@ -18,6 +18,11 @@ def postcode_extract(spark: SparkSession, root: str) -> DataFrame:
     return a.select("pos", tx.postcode_extract("address").alias("postcode"))
 
 
+def postcode_geocode(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of the postcode found in every address."""
+    return ops.locate(postcode_extract(spark, root), "postcode", Tables(spark, root).postcode_points)
+
+
 def address_clean(spark: SparkSession, root: str) -> DataFrame:
     """Every address with whitespace and commas normalised."""
     a = Tables(spark, root).addresses

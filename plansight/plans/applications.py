@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,16 +64,21 @@ def tab_url_derive(spark: SparkSession, root: str) -> DataFrame:
 def application_records(spark: SparkSession, root: str) -> DataFrame:
     """One record per url_lists row, written as an applications table."""
     t = Tables(spark, root)
-    rec = A.application_records(t.url_lists, t.page_snapshots)
+    rec = A.application_records(t.url_lists, A.pages_of(t.page_snapshots, t.url_lists))
     return sinks.write_table(rec, run_folder(spark, "applications"))
 
 
-def search_records(spark: SparkSession, root: str) -> DataFrame:
+def search_records(spark: SparkSession, root: str, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Records of all search links, or of those that ``pick`` chooses from
+    them; then only their pages are parsed."""
     t = Tables(spark, root)
     links = S.postcode_search(t.searches, t.councils, t.snapshots("search")).select(
         "search_id", "url_pos", "council", "url"
     )
-    return A.application_records(links, t.page_snapshots)
+    if pick is None:
+        return A.application_records(links, t.page_snapshots)
+    links = materialize(pick(links), "picked_links")
+    return A.application_records(links, A.pages_of(t.page_snapshots, links))
 
 
 def search_application_records(spark: SparkSession, root: str) -> DataFrame:
@@ -92,9 +98,8 @@ def enriched_applications(spark: SparkSession, root: str) -> DataFrame:
 def application_preview(spark: SparkSession, root: str) -> DataFrame:
     """First five enriched records in search order."""
     return (
-        enriched(spark, root)
+        addr.address_enrich(search_records(spark, root, lambda links: links.orderBy("search_id", "url_pos").limit(5)))
         .orderBy("search_id", "url_pos")
-        .limit(5)
         .select("search_id", "url_pos", "reference", "address", "postcode", "cleaned_address")
     )
 
@@ -175,6 +180,34 @@ def decision_turnaround(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def application_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per council and month: applications validated, decided, and still open
+    at the month's end.
+
+    An application is open from the month of its validation until that of its
+    decision, so a running sum over months of +1 and -1 counts the open ones."""
+    month = lambda c: F.trunc(dates.parse_portal_date(c), "month")
+    e = _distinct_url_records(enriched(spark, root), True).select(
+        "council", month("date_validated").alias("start"), month("decision_date").alias("end"),
+        (F.col("decision").isNull() & F.col("decision_date").isNull()).alias("undecided"),
+    ).where(F.col("start").isNotNull() & (F.col("end").isNotNull() | F.col("undecided")))
+    event = lambda at, validated, decided, opened: F.struct(
+        at.alias("month"), F.lit(validated).alias("validated"), F.lit(decided).alias("decided"), opened.alias("opened"))
+    stays = F.when(F.col("end") <= F.col("start"), 0).otherwise(1)
+    counts = e.select("council", F.inline(F.array(
+        event(F.col("start"), 1, 0, stays), event(F.col("end"), 0, 1, -stays)))).where("month IS NOT NULL").groupBy(
+        "council", "month").agg(*[F.sum(c).alias(c) for c in ("validated", "decided", "opened")])
+    span = counts.groupBy("council").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = span.select(F.col("council").alias("_council"), F.explode(
+        F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    filled = months.join(counts, F.col("_council").eqNullSafe(F.col("council")) & (F.col("_month") == F.col("month")), "left")
+    so_far = Window.partitionBy("_council").orderBy("_month")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return filled.select(
+        F.col("_council").alias("council"), F.col("_month").alias("month"), zero(F.col("validated")).alias("validated"),
+        zero(F.col("decided")).alias("decided"), zero(F.sum("opened").over(so_far)).alias("open_at_end"))
+
+
 def decision_by_app_type(spark: SparkSession, root: str) -> DataFrame:
     e = _distinct_url_records(enriched(spark, root), False)
     return e.groupBy("app_type", "decision").agg(F.count(F.lit(1)).alias("n_records"))
@@ -211,7 +244,8 @@ def planning_report(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     postcodes over the first ``n`` links of each search.  The three parts
     read one input, written once so the pages are parsed once."""
     e = materialize(
-        enriched(spark, root).where(F.col("url_pos") <= n).select("council", "postcode", "decision"),
+        addr.address_enrich(search_records(spark, root, lambda links: links.where(F.col("url_pos") <= n))).select(
+            "council", "postcode", "decision"),
         "planning_report_input",
     )
     total = e.groupBy("council").agg(

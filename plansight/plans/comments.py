@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plansight.functions import dates
+from plansight.functions import dates, geo
 from plansight.functions import text as tx
 from plansight.operators import addresses as addr
 from plansight.operators import applications as A
@@ -110,6 +110,64 @@ def comments_enriched(spark: SparkSession, root: str) -> DataFrame:
     return e.select("council", "comment_id", "address", "postcode", "street", "city", "cleaned_address")
 
 
+def search_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Every public comment on the applications that the searches find,
+    written as a comments table."""
+    found = apps.search_records(spark, root).where(F.col("reference").isNotNull())
+    requests = materialize(found.select(
+        "council", F.col("reference").alias("app_id"), F.col("url").alias("application_url")).distinct(), "found_applications")
+    rows = C.CommentWalk(requests, Tables(spark, root).snapshots("comments")).accepted().select(
+        "council", "application_url", "comment_id", "app_id", "address", "stance", "date", "comment_text")
+    return sinks.write_table(rows, run_folder(spark, "search_comments"))
+
+
+def comment_distances(spark: SparkSession, root: str) -> DataFrame:
+    """How far each commenter lives from the site, by the two postcodes."""
+    t = Tables(spark, root)
+    w = walk(spark, root)
+    sites = w.requests.select(F.col("application_url").alias("url")).distinct()
+    sites = A.application_records(sites, A.pages_of(t.page_snapshots, sites)).select(
+        F.col("url").alias("_url"), tx.postcode_extract("address").alias("site_postcode"))
+    rows = w.accepted().select("council", "application_url", "comment_id", "stance",
+                               tx.postcode_extract("address").alias("comment_postcode"))
+    rows = rows.join(sites, F.col("application_url") == F.col("_url"), "left")
+    rows = addr.locate(rows, "site_postcode", t.postcode_points, "_lat1", "_lon1")
+    rows = addr.locate(rows, "comment_postcode", t.postcode_points, "_lat2", "_lon2")
+    return rows.select("council", "application_url", "comment_id", "stance", "site_postcode", "comment_postcode",
+                       geo.haversine_km("_lat1", "_lon1", "_lat2", "_lon2").alias("km"))
+
+
+def comment_store_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Saved and current comments compared: kept, new, gone or unknown.
+
+    A saved comment is gone only if all pages of its application were read."""
+    w = walk(spark, root)
+    name = F.lower(tx.ustrip("council")).alias("council")
+    side = lambda rows, saved: rows.select(name, "app_id", "comment_text", F.lit(saved).alias("saved"))
+    both = side(w.accepted(), False).union(side(Tables(spark, root).comment_store, True)).groupBy(
+        "council", "app_id", "comment_text").agg(F.bool_or("saved").alias("saved"), F.bool_or(~F.col("saved")).alias("shown"))
+    read = w.resume_points().groupBy(name, "app_id").agg(F.bool_and(F.col("reason").isin("empty", "no_new")).alias("complete"))
+    status = (F.when(F.col("saved") & F.col("shown"), "kept").when(F.col("shown"), "new")
+              .when(F.col("complete"), "gone").otherwise("unknown"))
+    return both.join(read, ["council", "app_id"], "left").select("council", "app_id", "comment_text", status.alias("status"))
+
+
+def stance_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per word, the comments of each stance that hold it and their log odds
+    ratio; positive marks objections."""
+    stance = tx.ustrip("stance")
+    c = materialize(accepted_comments(spark, root).where(
+        ~F.col("comment_text").isin("None", "") & stance.isin("Objects", "Supports")).select(
+        (stance == "Objects").cast("long").alias("objects"),
+        F.array_distinct(F.transform(F.regexp_extract_all("comment_text", F.lit(r"(\p{L}+)"), 1), F.lower)).alias("words")),
+        "stance_words")
+    objecting, comments = c.agg(F.coalesce(F.sum("objects"), F.lit(0)), F.count(F.lit(1))).first()
+    log_odds = lambda n, total: F.log((F.col(n) + 0.5) / (F.lit(total) - F.col(n) + 0.5))
+    return c.select("objects", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("objects").alias("n_objecting"), F.sum(1 - F.col("objects")).alias("n_supporting")).withColumn(
+        "log_odds", log_odds("n_objecting", objecting) - log_odds("n_supporting", comments - objecting))
+
+
 def comment_month_counts(spark: SparkSession, root: str) -> DataFrame:
     month = F.date_format(dates.parse_portal_date("date"), "yyyy-MM")
     return accepted_comments(spark, root).groupBy("council", month.alias("month")).agg(

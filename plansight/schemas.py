@@ -17,6 +17,7 @@ COMMENT_STORE = (
 URL_LISTS = "list_id BIGINT, url_pos BIGINT, url STRING"
 ADDRESSES = "pos BIGINT, address STRING"
 COORDINATE_PAIRS = "pair_id BIGINT, lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE"
+POSTCODE_POINTS = "postcode STRING, lat DOUBLE, lon DOUBLE"
 
 TABLES = {
     "councils": COUNCILS,
@@ -27,6 +28,7 @@ TABLES = {
     "url_lists": URL_LISTS,
     "addresses": ADDRESSES,
     "coordinate_pairs": COORDINATE_PAIRS,
+    "postcode_points": POSTCODE_POINTS,
 }
 
 # Page kinds as the current crawler writes them.

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from plansight import schemas
 
+#: CSV with values as they are: no trimming, quotes doubled in quoted fields.
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of tables (``name.parquet``)."""
@@ -25,6 +29,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The council registry from the CSV file that the crawler keeps.
+
+    (council, url, row_pos): one row per record after the header 'council,url',
+    numbered from 0 in file order.  Values keep their spaces, case, commas and
+    line breaks; an empty field is NULL.  ``path`` names one file, or a folder
+    with one.  Quoted line breaks keep Spark from splitting it, so its rows
+    arrive in order in one partition; a registry has a row per council."""
+    rows = spark.read.options(**CSV_READ).schema("council STRING, url STRING").csv(path)
+    return rows.select(F.nullif("council", F.lit("")).alias("council"), F.nullif("url", F.lit("")).alias("url"),
+                       F.monotonically_increasing_id().alias("row_pos"))
+
+
 class Tables:
     """The crawl tables in one folder, read lazily with declared schemas."""
 
@@ -70,6 +87,10 @@ class Tables:
     def coordinate_pairs(self) -> DataFrame:
         return self._read("coordinate_pairs")
 
+    @property
+    def postcode_points(self) -> DataFrame:
+        return self._read("postcode_points")
+
     def snapshots(self, kind: str, *columns: str) -> DataFrame:
         """Snapshots of one page kind, exact spelling, restricted to ``columns``.
 
