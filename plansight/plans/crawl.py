@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plansight import schemas
 from plansight.functions import urls
-from plansight.operators.dedup import drop_repeated_deliveries
 from plansight.session import run_folder
 from plansight.sources.tables import Tables
 
@@ -45,7 +44,7 @@ def utc_hour(ts) -> F.Column:
 
 def page_snapshot_scan(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:
     """Snapshots of one page kind (exact spelling), each snapshot_id once."""
-    return drop_repeated_deliveries(Tables(spark, root).snapshots(kind, *SNAPSHOT_COLUMNS))
+    return Tables(spark, root).snapshots(kind, *SNAPSHOT_COLUMNS).dropDuplicates(["snapshot_id"])
 
 
 def _small(spark: SparkSession, root: str, *extra: F.Column) -> DataFrame:
@@ -140,7 +139,7 @@ def land_snapshots(rows: DataFrame, out: str) -> DataFrame:
     partitioned by page_kind) and a quarantine table with reasons."""
     checked = rows.withColumn("reason", invalid_reason())
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
-    clean = drop_repeated_deliveries(checked.where(F.col("reason").isNull()).drop("reason"))
+    clean = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["snapshot_id"])
     clean.write.mode("overwrite").partitionBy("page_kind").parquet(out + "/clean")
     return rows.sparkSession.read.schema(rows.schema).parquet(out + "/clean").select(*META_COLUMNS)
 
