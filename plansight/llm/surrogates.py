@@ -150,7 +150,8 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     with Scratch(spark, "surrogates") as scratch:
         done, attempt = None, 0
         originals = values.select("kind", F.lower("value").alias("surrogate"))
-        left = values
+        # Drawing takes long for few bytes, so the values are dealt over many tasks.
+        left = values.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         while True:
             drawn = scratch.table(left.withColumn("surrogate", _surrogate(key, F.col("kind"), F.col("value"), F.lit(attempt))))
             taken = originals if done is None else originals.union(done.select("kind", F.lower("surrogate")))
@@ -173,13 +174,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     empty and null ones stay as they are.  A column ``n_replaced`` of the
     input is replaced."""
     docs = docs.drop("n_replaced")
-    text_key, pieces = free_names(docs, "text_key", "surrogates")
+    text_key, pieces, mentioned = free_names(docs, "text_key", "surrogates", "mentions")
     spark = docs.sparkSession
+    # Only texts with personal data are written and shuffled; the others pass through.
+    holds = F.coalesce(F.col(text).rlike(HINT) & F.col(text).rlike(ANY), F.lit(False))
+    affected = materialize(docs.where(holds).withColumn(text_key, _text_key(F.col(text))).withColumn(
+        mentioned, F.regexp_extract_all(text, F.lit(ANY), 0)), "texts_with_personal_data")
     with Scratch(spark, "mentions") as scratch:
-        found = docs.where(F.col(text).rlike(HINT)).select(
-            _text_key(F.col(text)).alias("text_key"), F.regexp_extract_all(text, F.lit(ANY), 0).alias("mentions"))
         mentions = scratch.table(
-            found.where(F.size("mentions") > 0).select("text_key", F.posexplode("mentions").alias("position", "mention"))
+            affected.select(F.col(text_key).alias("text_key"), F.posexplode(mentioned).alias("position", "mention"))
             .withColumn("kind", _kind(F.col("mention"))).withColumn("value", _value(F.col("kind"), F.col("mention"))))
         table = surrogate_table(mentions.select("kind", "value").distinct(), key)
         written = mentions.join(table, ["kind", "value"]).select(
@@ -189,8 +192,6 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
             F.struct("position", "surrogate"))).getField("surrogate").alias("surrogates")), "surrogate_lists").toDF(text_key, pieces)
     between = F.split(F.col(text), ANY, -1)
     rebuilt = F.array_join(F.zip_with(between, F.col(pieces), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    joined = docs.withColumn(text_key, _text_key(F.col(text))).join(lists, text_key, "left")
-    return joined.select(
-        *[F.when(F.col(pieces).isNull(), F.col(f"`{c}`")).otherwise(rebuilt).alias(c) if c == text else F.col(f"`{c}`")
-          for c in docs.columns],
-        F.coalesce(F.size(pieces), F.lit(0)).alias("n_replaced"))
+    replaced = affected.join(lists, text_key).select(
+        *[rebuilt.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], F.size(pieces).alias("n_replaced"))
+    return docs.where(~holds).withColumn("n_replaced", F.lit(0)).union(replaced)
