@@ -175,18 +175,15 @@ class CommentWalk:
     def resume_points(self) -> DataFrame:
         """Per request: the page where the walk stopped, why, and how many
         comments it accepted before."""
-        stopped = self.walk.where("stop").select(
-            *REQUEST,
-            F.col("page_no").alias("_stop_page"),
-            F.when(F.col("status") == "ok", F.lit("no_new")).otherwise(F.col("status")).alias("_reason"),
-        )
-        acc = (
-            self.walk.where("accepted")
-            .groupBy(*REQUEST)
-            .agg(F.max("page_no").alias("_last"), F.sum("new_comments").alias("_acc"))
+        # A walk has one stop row at most, so the maxima pick its values.
+        reason = F.when(F.col("status") == "ok", F.lit("no_new")).otherwise(F.col("status"))
+        ends = self.walk.where("accepted OR stop").groupBy(*REQUEST).agg(
+            F.max(F.when(F.col("stop"), F.col("page_no"))).alias("_stop_page"),
+            F.max(F.when(F.col("stop"), reason)).alias("_reason"),
+            F.max(F.when(F.col("accepted"), F.col("page_no"))).alias("_last"),
+            F.sum(F.when(F.col("accepted"), F.col("new_comments"))).alias("_acc"),
         )
-        out = self.requests.join(stopped, list(REQUEST), "left").join(acc, list(REQUEST), "left")
-        return out.select(
+        return self.requests.join(ends, list(REQUEST), "left").select(
             *REQUEST,
             F.coalesce("_stop_page", F.coalesce("_last", F.lit(0)) + 1).cast("int").alias("stop_page"),
             F.coalesce("_reason", F.lit("missing")).alias("reason"),

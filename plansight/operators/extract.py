@@ -100,18 +100,14 @@ def _out_schema(df: DataFrame, *fields: T.StructField) -> T.StructType:
 
 
 def parallel_for_parse(df: DataFrame) -> DataFrame:
-    """Spread pages over all task slots before the Python parse.
+    """Deal pages over as many tasks as ``spark.plansight.parsePartitions``
+    says before the Python parse.
 
-    Large inputs already arrive in many file splits and are left alone, so
-    no page source is shuffled; only an input with fewer partitions than
-    the cluster has slots (a small table in one file) is redistributed.
+    Without that setting the scan's splits decide, and no page source is
+    shuffled.  It is for tables in one small file, which one task would parse.
     """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    tasks = df.sparkSession.conf.get("spark.plansight.parsePartitions", None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df
 
 
 def parse_search_pages(df: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Learned predictions with Spark MLlib pipelines: the stance of comments
 that carry none, and the likely decision on pending applications.
 
-Both train distributed logistic regressions on hashed text features, so
-neither the training set nor the vocabulary is gathered on the driver.
+Both train distributed logistic regressions on word counts.  The training
+set stays on the executors; the driver holds a vocabulary of bounded size.
 Inputs are written once first: training passes over them many times.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ STANCES = ("Objects", "Supports", "Neutral")
 APPROVED = ("Approved", "Approve with Conditions", "Granted", "Prior Approval Not Required")
 REFUSED = ("Refused",)
 
-# Hash buckets for comment and proposal words.  The texts use a few thousand
-# distinct words, so 65,536 buckets keep collisions rare; every optimizer
-# step ships dense coefficient and gradient vectors of this width.
-TEXT_FEATURES = 1 << 16
+# Words of comments and proposals with a feature of their own, the commonest
+# first.  Vectors are as wide as the vocabulary that is found, and every
+# optimizer step ships dense coefficients and gradients of that width.
+TEXT_FEATURES = 1 << 18
 # Category value standing for a missing one.
 UNKNOWN = "(unknown)"
 
@@ -39,7 +39,7 @@ def stance_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="comment_text", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES),
+        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=TEXT_FEATURES),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
         LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
     ])
@@ -81,7 +81,7 @@ def decision_features() -> list:
         OneHotEncoder(inputCols=["_type_i", "_council_i", "_district_i"],
                       outputCols=["_type_v", "_council_v", "_district_v"], handleInvalid="keep"),
         RegexTokenizer(inputCol="description_f", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES),
+        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=TEXT_FEATURES),
         VectorAssembler(inputCols=["_type_v", "_council_v", "_district_v", "_tf"], outputCol="features"),
     ]
 
