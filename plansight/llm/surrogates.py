@@ -36,10 +36,18 @@ SYLLABLES = {
     "greek": ["βα", "γορ", "δελ", "ζαν", "θιν", "κελ", "λαμ", "μορ", "νεσ", "πολ", "ριν", "σαλ", "τορ", "φαρ", "χεν", "ψιλ"],
 }
 
+#: What credentials are called in front of = or :, with further parts as in secret_access_key.
+SECRET_NAMES = (r"(?:pass(?:word|wd|wort|phrase|code)|pwd|kennwort|contraseña|mot de passe|пароль|κωδικός|secret|token|credentials?"
+                r"|(?:api|access|account|auth|private|encryption|signing|client)[ _-]?key)s?")
+#: A secret in quotes, or up to the next blank; masked ones (only signs) are none.
+SECRET = r"""(?:"(?=[^"\n]*[\p{L}\p{N}])[^"\n]{6,500}"|'(?=[^'\n]*[\p{L}\p{N}])[^'\n]{6,500}'|["']?(?=[^\s"',;]*[\p{L}\p{N}])[^\s"',;]{6,})"""
+#: All that stands in front of the secret itself.
+SECRET_SIGN = rf"""(?iu:{SECRET_NAMES}(?:[_-]\w{{1,20}}){{0,3}})["']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}"""
+
 #: Kinds in the order in which they are tried at one place of a text.
 PATTERNS = {
     "mail": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "password": r"(?i:password|passwd|secret)[=:]\s?[^\s\"',;]{6,}",
+    "password": SECRET_SIGN + SECRET,
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "internet_address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
@@ -49,7 +57,8 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Cheap test for texts that can hold any of these.
-HINT = r"[0-9@]|(?i:password|passwd|secret)|\b(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r")\s"
+HINT = rf"[0-9@]|(?iu:{SECRET_NAMES})" + r"|\b(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r")\s"
+HEXADECIMAL = r"^(?:[0-9a-f]{16,}|[0-9A-F]{16,})$"
 NUMBERS = ("card", "social_security", "telephone")
 
 
@@ -64,12 +73,20 @@ def _kind(mention: Column) -> Column:
     return out
 
 
+def _secret(mention: Column) -> Column:
+    """A credential without its name and quotes."""
+    return F.regexp_replace(mention, rf"""^{SECRET_SIGN}["']?|["']$""", "")
+
+
 def _value(kind: Column, mention: Column) -> Column:
     """What is meant, however it is written: the digits of a number without
-    its country code, other kinds in lower case with single spaces."""
+    its country code, the secret of a credential, other kinds in lower case
+    with single spaces.  Case tells secrets apart unless they are hexadecimal."""
     digits = F.regexp_replace(mention, r"\D", "")
+    secret = _secret(mention)
     return (F.when(kind == "telephone", F.right(digits, F.lit(10))).when(kind.isin(*NUMBERS), digits)
-            .when(kind.isin("password", "access_key"), mention)
+            .when(kind == "password", F.when(secret.rlike(HEXADECIMAL), F.lower(secret)).otherwise(secret))
+            .when(kind == "access_key", mention)
             .otherwise(F.regexp_replace(F.lower(mention), r"\s+", " ")))
 
 
@@ -79,13 +96,16 @@ def _digit(stream: Column, i: Column) -> Column:
 
 
 def _scrambled(text: Column, stream: Column) -> Column:
-    """Digits for digits and letters for letters of the same case."""
+    """Digits for digits and letters for letters of the same case; long
+    hexadecimal texts stay hexadecimal."""
+    letters = F.when(text.rlike(HEXADECIMAL), F.lit(6)).otherwise(F.lit(26))
+
     def swap(i: Column) -> Column:
         char = F.substr(text, i, F.lit(1))
         code = F.conv(F.substr(stream, F.pmod(i * 2, F.lit(126)) + 1, F.lit(2)), 16, 10).cast("int")
-        return (F.when(char.rlike("[0-9]"), F.pmod(code, F.lit(10)).cast("string"))
-                .when(char.rlike("[a-z]"), F.char(F.lit(97) + F.pmod(code, F.lit(26))))
-                .when(char.rlike("[A-Z]"), F.char(F.lit(65) + F.pmod(code, F.lit(26))))
+        return (F.when(char.rlike(r"\p{Nd}"), F.pmod(code, F.lit(10)).cast("string"))
+                .when(char.rlike(r"[\p{L}&&[^\p{Lu}]]"), F.char(F.lit(97) + F.pmod(code, letters)))
+                .when(char.rlike(r"\p{Lu}"), F.char(F.lit(65) + F.pmod(code, letters)))
                 .otherwise(char))
     return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), swap), "")
 
@@ -116,7 +136,6 @@ def _person(value: Column, stream: Column) -> Column:
 def _surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     stream = F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(f"{key}/{i}"), kind, value, attempt.cast("string")), 256) for i in (0, 1)])
     part = lambda i: F.pmod(F.conv(F.substr(stream, F.lit(1 + 4 * i), F.lit(4)), 16, 10).cast("int"), F.lit(256)).cast("string")
-    secret = F.regexp_extract(value, r"^[^=:]*[=:]\s?", 0)
     return (F.when(kind == "mail", F.concat(_scrambled(F.substring_index(value, "@", 1), stream), F.lit("@"),
                                             F.left(F.sha2(F.concat(F.lit(key), F.substring_index(value, "@", -1)), 256), F.lit(8)),
                                             F.lit(".example")))
@@ -125,18 +144,23 @@ def _surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column
             .when(kind == "social_security", F.concat(F.lit("9"), F.substr(_scrambled(value, stream), F.lit(2))))
             .when(kind == "telephone", F.concat(F.lit("2"), F.substr(_scrambled(value, stream), F.lit(2))))
             .when(kind == "access_key", F.concat(F.lit("AKIA"), F.substr(_scrambled(value, stream), F.lit(5))))
-            .when(kind == "password", F.concat(secret, _scrambled(F.substr(value, F.length(secret) + 1), stream)))
+            .when(kind == "password", _scrambled(value, stream))
             .otherwise(_person(value, stream)))
 
 
 def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate in the form of the mention: numbers with the same signs
-    between the digits, names in capitals where the mention is."""
+    between the digits, secrets behind the same name and in the same quotes,
+    names in capitals where the mention is."""
     digits = F.concat(F.regexp_replace(mention, r"\D", ""))
     all_digits = F.concat(F.left(digits, F.length(digits) - F.length(surrogate)), surrogate)
     between = F.split(mention, r"\d", -1)
     number = F.array_join(F.zip_with(between, F.split(all_digits, ""), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    secret = _secret(mention)
+    start = F.regexp_extract(mention, rf"""^{SECRET_SIGN}["']?""", 0)
+    end = F.substr(mention, F.length(start) + F.length(secret) + 1)
     return (F.when(kind.isin(*NUMBERS), number)
+            .when(kind == "password", F.concat(start, F.when(secret == F.upper(secret), F.upper(surrogate)).otherwise(surrogate), end))
             .when((kind == "person") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate))
 
 
