@@ -109,6 +109,8 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Cheap test for texts that can hold any of these.
 HINT = rf"[0-9@]|{SECRET_NAMES}|{PERSON}"
+#: Draws after which surrogates grow by a character with every further draw, so that free ones always remain.
+USUAL_DRAWS = 8
 HEXADECIMAL = r"^(?:[0-9a-f]{16,}|[0-9A-F]{16,})$"
 NUMBERS = ("card", "social_security", "telephone")
 
@@ -182,15 +184,16 @@ def _card(text: Column, stream: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _person(value: Column, stream: Column) -> Column:
+def _person(value: Column, stream: Column, attempt: int) -> Column:
     """A given name of the same script and gender, and an invented family name.
     A family name alone gets one of the same script; unknown given names,
-    found by a title, get invented ones that fit any gender."""
+    found by a title, get invented ones that fit any gender.  Family names
+    grow by a syllable with every attempt."""
     given = F.regexp_extract(value, r"^[^ -]+", 0)
     number = lambda i: F.conv(F.substr(stream, F.lit(1 + 4 * i), F.lit(4)), 16, 10).cast("int")
     pick = lambda names, i: F.element_at(F.array(*map(F.lit, names)), F.pmod(number(i), F.lit(len(names))) + 1)
     invented = lambda script, places: F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in places]))
-    family = lambda script: invented(script, (1, 2, 3, 4))
+    family = lambda script: invented(script, range(1, min(5 + attempt, 30)))
     script_of = lambda make: (F.when(value.rlike(r"\p{IsCyrillic}"), make("cyrillic")).when(value.rlike(r"\p{IsGreek}"), make("greek"))
                               .otherwise(make("latin")))
     out = F.when(~value.contains(" "), script_of(family))
@@ -200,19 +203,28 @@ def _person(value: Column, stream: Column) -> Column:
     return out.otherwise(script_of(lambda script: F.concat_ws(" ", invented(script, (30, 31)), family(script))))
 
 
-def _surrogate(key: str, kind: Column, value: Column, attempt: Column) -> Column:
-    stream = F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(f"{key}/{i}"), kind, value, attempt.cast("string")), 256) for i in (0, 1)])
+def _surrogate(key: str, kind: Column, value: Column, attempt: int) -> Column:
+    more = "0" * (attempt + 1 - USUAL_DRAWS)
+    longer = F.concat(value, F.lit(more))
+    stream = F.concat(*[F.sha2(F.concat_ws("\x1f", F.lit(f"{key}/{i}"), kind, value, F.lit(str(attempt))), 256) for i in (0, 1)])
     part = lambda i: F.pmod(F.conv(F.substr(stream, F.lit(1 + 4 * i), F.lit(4)), 16, 10).cast("int"), F.lit(256)).cast("string")
-    return (F.when(kind == "mail", F.concat(_scrambled(F.substring_index(value, "@", 1), stream), F.lit("@"),
+    # Private addresses, then reserved ones, then those of the next version set aside for examples.
+    if attempt == 0:
+        address = F.concat_ws(".", F.lit("10"), part(0), part(1), part(2))
+    elif attempt < USUAL_DRAWS:
+        address = F.concat_ws(".", (F.pmod(part(3).cast("int"), F.lit(16)) + 240).cast("string"), part(0), part(1), part(2))
+    else:
+        address = F.concat_ws(":", F.lit("2001:db8"), *[F.substr(stream, F.lit(1 + 4 * i), F.lit(4)) for i in range(6)])
+    return (F.when(kind == "mail", F.concat(_scrambled(F.concat(F.substring_index(value, "@", 1), F.lit(more)), stream), F.lit("@"),
                                             F.left(F.sha2(F.concat(F.lit(key), F.substring_index(value, "@", -1)), 256), F.lit(8)),
                                             F.lit(".example")))
-            .when(kind == "internet_address", F.concat_ws(".", F.lit("10"), part(0), part(1), part(2)))
-            .when(kind == "card", _card(value, stream))
-            .when(kind == "social_security", F.concat(F.lit("9"), F.substr(_scrambled(value, stream), F.lit(2))))
-            .when(kind == "telephone", F.concat(F.lit("2"), F.substr(_scrambled(value, stream), F.lit(2))))
-            .when(kind == "access_key", F.concat(F.lit("AKIA"), F.substr(_scrambled(value, stream), F.lit(5))))
-            .when(kind == "password", _scrambled(value, stream))
-            .otherwise(_person(value, stream)))
+            .when(kind == "internet_address", address)
+            .when(kind == "card", _card(longer, stream))
+            .when(kind == "social_security", F.concat(F.lit("9"), F.substr(_scrambled(longer, stream), F.lit(2))))
+            .when(kind == "telephone", F.concat(F.lit("2"), F.substr(_scrambled(longer, stream), F.lit(2))))
+            .when(kind == "access_key", F.concat(F.lit("AKIA"), F.substr(_scrambled(longer, stream), F.lit(5))))
+            .when(kind == "password", _scrambled(longer, stream))
+            .otherwise(_person(value, stream, attempt)))
 
 
 def _written(kind: Column, mention: Column, value: Column, surrogate: Column) -> Column:
@@ -222,7 +234,8 @@ def _written(kind: Column, mention: Column, value: Column, surrogate: Column) ->
     digits = F.concat(F.regexp_replace(mention, r"\D", ""))
     all_digits = F.concat(F.left(digits, F.length(digits) - F.length(value)), surrogate)
     between = F.split(mention, r"\d", -1)
-    number = F.array_join(F.zip_with(between, F.split(all_digits, ""), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    number = F.array_join(F.zip_with(between, F.split(all_digits, ""), lambda a, b: F.concat(
+        F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
     secret = _secret(mention)
     start = F.regexp_extract(mention, rf"""^{SECRET_SIGN}["']?""", 0)
     end = F.substr(mention, F.length(start) + F.length(secret) + 1)
@@ -236,7 +249,8 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     distinct (kind, value), none of which is a value itself.
 
     Clashing ones are drawn again until none is left: in each round the
-    smallest value of a clash keeps its surrogate."""
+    smallest value of a clash keeps its surrogate.  Later draws have more to
+    choose from than earlier ones, so any number of values gets surrogates."""
     spark = values.sparkSession
     with Scratch(spark, "surrogates") as scratch:
         done, attempt = None, 0
@@ -244,7 +258,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         # Drawing takes long for few bytes, so the values are dealt over many tasks.
         left = values.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         while True:
-            drawn = scratch.table(left.withColumn("surrogate", _surrogate(key, F.col("kind"), F.col("value"), F.lit(attempt))))
+            drawn = scratch.table(left.withColumn("surrogate", _surrogate(key, F.col("kind"), F.col("value"), attempt)))
             taken = originals if done is None else originals.union(done.select("kind", _plain(F.col("surrogate"))))
             free = drawn.withColumn("drawn", F.col("surrogate")).withColumn("surrogate", _plain(F.col("surrogate"))).join(
                 taken, ["kind", "surrogate"], "left_anti")
