@@ -30,7 +30,8 @@ NEW_LABELS = 500
 ROUNDS = 2
 #: A classifier labels only documents it is at least this certain of.
 CERTAIN = 0.95
-TEXT_FEATURES, PAGE_FEATURES = 1 << 15, 1 << 10
+#: Enough text features that the words of a long clean text seldom share one with a telling word.
+TEXT_FEATURES, PAGE_FEATURES = 1 << 18, 1 << 10
 
 
 def _views(docs: DataFrame, doc_id: str, text: str, metadata: tuple[str, ...]) -> DataFrame:
