@@ -3,8 +3,8 @@
 A line's key is the line without blanks at its ends and with A to Z in
 lower case.  Hashes of all keys are range-partitioned together with the
 document, so even a line that most documents hold is spread over many
-tasks, and sorted by document and position.  One pass over each sorted run
-finds how many documents hold a line and which one keeps it.  The result
+tasks, and sorted by document and position.  Hash aggregation then finds how
+many documents hold a line and which one keeps it.  The result
 is a compressed bitmap of kept lines for each document that loses any; the
 texts themselves are not moved until somebody applies the bitmaps.
 """
@@ -62,8 +62,7 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ordered = scratch.table(hashed.repartitionByRange("line", "doc_id")
                                 .sortWithinPartitions("line", F.desc("doc_id"), "position"))
         scratch.drop(hashed)
-        # Partial counts per sorted run; a key that spans several runs is
-        # put together from one row of each.
+        # Hash aggregation: it does not rely on the order of the rows.
         repeated = scratch.table(
             ordered.select("line", "doc_id").distinct().groupBy("line")
             .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
