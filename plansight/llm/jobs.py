@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plansight.llm import (
-    context_tree, decontamination, hamming_search, language, mixing, near_duplicates, quality, repeated_lines,
-    sharding, surrogates,
+    context_tree, decontamination, hamming_search, language, lattice_neighbours, mixing, near_duplicates, phrases, quality,
+    repeated_lines, sharding, surrogates, whitening,
 )
 from plansight.llm.rows import read
+from plansight.llm.vectors import is_finite
 from plansight.session import materialize
 
 EMBEDDING_BITS = 64
+#: Whole steps of a vector entry for whitening, and the largest entry in steps.
+WHITENING_STEPS, WHITENING_LIMIT = 1024, 1 << 50
 
 
 def held_out(parts: int) -> Column:
@@ -103,3 +106,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.learn(docs.where(~held_out(5)))
     return language.label_spans(docs.drop("lang"), model).select(
         "doc_id", held_out(5).alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score"), "spans")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """(lang, rank, phrase, a, l, r, n, score): the 2,000 phrases of each
+    language whose words attract each other most."""
+    return phrases.collocations(read(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """(vec_id, component, n, deviation, whitened, explained, identity_error):
+    eight uncorrelated components of every finite vector, in steps of 1/1024.
+
+    Entries beyond 2^40 in size count as 2^40."""
+    rows = read(spark, root, "embeddings").where(is_finite("embedding"))
+    step = lambda c: F.floor(F.greatest(F.least(c.cast("double") * WHITENING_STEPS, F.lit(float(WHITENING_LIMIT))),
+                                        F.lit(-float(WHITENING_LIMIT)))) + 100_000
+    return whitening.whiten(rows.select("vec_id", F.transform("embedding", step).alias("steps")), "vec_id", "steps")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """(vec_id, n_links, component_id, kept): vectors of one label whose cosine
+    is at least 0.98 are linked; one of each linked group is kept."""
+    return lattice_neighbours.near_duplicate_vectors(read(spark, root, "embeddings"), "vec_id", "embedding", "label")
