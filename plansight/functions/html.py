@@ -88,7 +88,8 @@ class _TreeBuilder(HTMLParser):
         elif tag == "option":
             self._pop_to(("option",), ("select",))
         elif tag == "a":
-            self._pop_to(("a",), ())
+            # A link left open outside a block or cell still holds all of it.
+            self._pop_to(("a",), _BLOCKS)
         parent = self.stack[-1]
         node = Node(tag, {k: v for k, v in reversed(attrs)}, parent)
         parent.children.append(node)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from plansight.functions import geo
 from plansight.functions import text as tx
 from plansight.operators import addresses as ops
+from plansight.operators.applications import application_table
+from plansight.operators.misspellings import misspelt_pairs
+from plansight.operators.nearest import nearest
+from plansight.session import materialize
 from plansight.sources.tables import Tables
 
 
@@ -52,6 +56,22 @@ def address_dedup(spark: SparkSession, root: str) -> DataFrame:
     return ops.address_dedup(Tables(spark, root).addresses)
 
 
+def misspelt_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct addresses that one or two typed characters set apart."""
+    found = address_dedup(spark, root).withColumn("key", tx.lower_key(tx.address_clean("address")))
+    return misspelt_pairs(found, "pos", "key").toDF("pos_a", "pos_b", "edits")
+
+
+def nearest_applications(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` planning applications closest to every address, by postcode."""
+    t = Tables(spark, root)
+    at_postcode = lambda rows: ops.locate(rows.withColumn("postcode", tx.postcode_extract("address")), "postcode", t.postcode_points)
+    applications = at_postcode(application_table(t.page_snapshots).select("url", "reference", "address"))
+    addresses = materialize(at_postcode(t.addresses).select("pos", "lat", "lon"), "located_addresses")
+    return addresses.join(nearest(addresses, applications, "url", k, ("reference",)), ["lat", "lon"]).select(
+        "pos", "rank", "url", "reference", "km")
+
+
 def haversine_distance(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle km of every coordinate pair."""
     c = Tables(spark, root).coordinate_pairs

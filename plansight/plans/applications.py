@@ -14,6 +14,7 @@ from plansight.functions import text as tx
 from plansight.operators import addresses as addr
 from plansight.operators import applications as A
 from plansight.operators import extract as X
+from plansight.operators import history
 from plansight.operators import search as S
 from plansight.session import materialize, run_folder
 from plansight.sources import sinks
@@ -45,6 +46,11 @@ def summary_details_join(spark: SparkSession, root: str) -> DataFrame:
     return A.application_table(Tables(spark, root).page_snapshots)
 
 
+def application_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each application's record has had, with its period."""
+    return materialize(history.application_history(Tables(spark, root).page_snapshots), "application_history")
+
+
 def tab_url_derive(spark: SparkSession, root: str) -> DataFrame:
     """Details, comments and first comment page url of every requested application."""
     r = Tables(spark, root).comment_requests.select("application_url").where(

@@ -13,9 +13,10 @@ from plansight.operators import addresses as addr
 from plansight.operators import applications as A
 from plansight.operators import comments as C
 from plansight.operators import extract as X
-from plansight.operators import graph, similarity
+from plansight.operators import graph, similarity, totals
 from plansight.operators import search as S
 from plansight.plans import applications as apps
+from plansight.plans.crawl import utc_day
 from plansight.session import materialize, run_folder
 from plansight.sources import sinks
 from plansight.sources.tables import Tables
@@ -235,6 +236,14 @@ def distinct_commenters_approx(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def saved_comment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Saved comments, and about how many comments, applications and commenters
+    they cover, for every council, stance, both and all."""
+    path, key = run_folder(spark, "saved_comment_totals"), commenter_key("address")
+    totals.add_days(Tables(spark, root).comment_store, utc_day("saved_at"), F.when(~key.isin("", "none"), key), path)
+    return totals.rolled_up(totals.stored_totals(spark, path))
+
+
 def comment_length_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of comment length per council,
     from mergeable quantile sketches (rank error 1/10000)."""

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from plansight.functions import html
-from plansight.operators import extract
+from plansight.operators import applications, extract
 
 
 def test_one_bad_link_keeps_the_others(spark):
@@ -26,3 +26,21 @@ def test_stray_end_tags_stay_within_their_cell_or_block():
     page = ('<span><div class="comment"><div class="comment-text">No</span></div></span>'
             '<span class="consultationAddress">2 Oak Rd</span></div></span>')
     assert html.comments(page) == [("No", "2 Oak Rd", None, None)]
+
+
+def test_link_left_open_keeps_the_record(spark):
+    page = '<a name="top">Top<table><tr><th>Reference</th><td><a href="x">R1</a></td></tr><tr><th>Decision</th><td>Granted</td></tr></table>'
+    made = spark.createDataFrame([(1, "summary", "http://p.example/a?activeTab=summary", 1, page)],
+                                 "snapshot_id LONG, page_kind STRING, url STRING, attempt INT, html STRING")
+    values = {r["label"]: r["value"] for r in extract.table_value_extract(made).collect()}
+    assert (values["Reference"], values["Decision"]) == ("R1", "Granted")
+    record = applications.application_table(made).first()
+    assert (record["reference"], record["decision"]) == ("R1", "Granted")
+
+
+def test_link_left_open_keeps_the_comment(spark):
+    page = ('<a name="comments"><div class="comment"><div class="comment-text">See <a href="y">this</a> now</div>'
+            '<span class="consultationAddress">2 <a href="z">Oak</a> Rd</span></div>')
+    made = spark.createDataFrame([(1, "comments", "u", 1, page)], "snapshot_id LONG, page_kind STRING, url STRING, attempt INT, html STRING")
+    row = extract.comment_extract(made).first()
+    assert (row["raw_text"], row["raw_address"]) == ("See this now", "2 Oak Rd")
