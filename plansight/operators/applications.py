@@ -93,11 +93,18 @@ def application_table(snapshots: DataFrame, max_retries: int = 3) -> DataFrame:
 
 
 def pages_of(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
-    """The snapshots that records of the requested urls are made from, so that
-    no other page is parsed."""
+    """The snapshots that records of the requested urls are made from, and few
+    others, so that hardly any other page is parsed.
+
+    Urls set single bits of at most 2^20 numbers of 64 bits, which always fit a
+    broadcast: page source is never shuffled, however many urls there are."""
     wanted = requests.select(F.col("url").alias("_wanted"))
-    wanted = wanted.union(wanted.select(urls.details_url("_wanted"))).distinct()
-    return snapshots.join(wanted, snapshots["url"].eqNullSafe(wanted["_wanted"]), "left_semi")
+    wanted = wanted.union(wanted.select(urls.details_url("_wanted")))
+    place = lambda url: F.pmod(F.xxhash64(url), F.lit(1 << 26))
+    bits = wanted.select(place("_wanted").alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(_place & 63 AS INT))")).alias("_bits"))
+    found = snapshots.join(F.broadcast(bits), F.shiftright(place("url"), 6) == F.col("_word"))
+    return found.where(F.getbit("_bits", place("url").bitwiseAND(F.lit(63)).cast("int")) == 1).select(*snapshots.columns)
 
 
 def refresh_records(store: DataFrame, snapshots: DataFrame, arrived: DataFrame) -> DataFrame:

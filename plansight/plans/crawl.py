@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plansight import schemas
 from plansight.functions import urls
 from plansight.session import run_folder
-from plansight.sources.tables import Tables
+from plansight.sources.tables import Tables, once_per_id
 
 # Phrases that show a portal limiting the crawler, matched in lower-cased
 # page source, markup and comments included.
@@ -44,7 +44,7 @@ def utc_hour(ts) -> F.Column:
 
 def page_snapshot_scan(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:
     """Snapshots of one page kind (exact spelling), each snapshot_id once."""
-    return Tables(spark, root).snapshots(kind, *SNAPSHOT_COLUMNS).dropDuplicates(["snapshot_id"])
+    return once_per_id(Tables(spark, root).snapshots(kind), "snapshot_id").select(*SNAPSHOT_COLUMNS)
 
 
 def _small(spark: SparkSession, root: str, *extra: F.Column) -> DataFrame:
@@ -135,11 +135,11 @@ def invalid_reason() -> F.Column:
 
 
 def land_snapshots(rows: DataFrame, out: str) -> DataFrame:
-    """Split rows into a clean table (valid, once per snapshot_id,
-    partitioned by page_kind) and a quarantine table with reasons."""
+    """Split rows, read from Parquet files, into a clean table (valid, once per
+    snapshot_id, partitioned by page_kind) and a quarantine table with reasons."""
     checked = rows.withColumn("reason", invalid_reason())
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
-    clean = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["snapshot_id"])
+    clean = once_per_id(checked.where(F.col("reason").isNull()), "snapshot_id").drop("reason")
     clean.write.mode("overwrite").partitionBy("page_kind").parquet(out + "/clean")
     return rows.sparkSession.read.schema(rows.schema).parquet(out + "/clean").select(*META_COLUMNS)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plansight import schemas
+from plansight.session import materialize
 
 #: CSV with values as they are: no trimming, quotes doubled in quoted fields.
 CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
@@ -42,6 +43,25 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
                        F.monotonically_increasing_id().alias("row_pos"))
 
 
+#: Repeated rows that may be sent to every task, 16 bytes each.
+BROADCAST_REPEATS = 1_000_000
+
+
+def once_per_id(rows: DataFrame, row_id: str) -> DataFrame:
+    """The first row of each ``row_id`` of a table read from Parquet files.
+
+    Only ids and row positions are grouped.  The repeated rows, seldom many, are
+    then left out of the scan, so wide columns are shuffled only if more rows than
+    ``BROADCAST_REPEATS`` repeat others."""
+    placed = rows.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    first = placed.groupBy(row_id).agg(F.min(F.struct("_file", "_row")).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    repeats = materialize(placed.select(row_id, "_file", "_row").join(first.where("_copies > 1").select(
+        F.col(row_id).alias("_id"), "_first"), F.col(row_id).eqNullSafe(F.col("_id"))).where(
+        F.struct("_file", "_row") != F.col("_first")).select("_file", "_row"), "repeated_rows")
+    few = repeats.limit(BROADCAST_REPEATS + 1).count() <= BROADCAST_REPEATS
+    return placed.join(F.broadcast(repeats) if few else repeats, ["_file", "_row"], "left_anti").select(*rows.columns)
+
+
 class Tables:
     """The crawl tables in one folder, read lazily with declared schemas."""
 

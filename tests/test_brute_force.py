@@ -282,3 +282,97 @@ def test_search_link_counts_and_resume_match_page_loop(spark, sf001, snaps):
     got = {(r[0], r[1]): (r[2], r[3]) for r in search.search_link_count(spark, sf001).collect()}
     assert got == counts
     assert {r[0]: r[1] for r in search.search_walk_resume(spark, sf001).collect()} == resume
+
+
+def test_search_page_jobs(spark, sf001, snaps):
+    pages = [r for r in snaps if r["page_kind"] == "search"]
+    parsed = {r["snapshot_id"]: H.search_page(r["url"], r["html"]) if r["html"] is not None else ([], False) for r in pages}
+    assert sorted(map(tuple, search.search_link_extract(spark, sf001).collect()), key=str) == sorted(
+        ((r["snapshot_id"], r["search_id"], r["page_no"], i + 1, url) for r in pages for i, url in enumerate(parsed[r["snapshot_id"]][0])), key=str)
+    assert sorted(map(tuple, search.next_page_detect(spark, sf001).collect()), key=str) == sorted(
+        ((r["snapshot_id"], r["search_id"], r["page_no"], parsed[r["snapshot_id"]][1]) for r in pages), key=str)
+
+
+def test_first_links_and_repeated_links(spark, sf001, snaps):
+    links = walk_searches(sf001, snaps)
+    assert sorted(map(tuple, search.first_n_urls(spark, sf001).collect())) == sorted((s, pos, url) for s, pos, _, _, url in links if pos <= 5)
+    found = {}
+    for s, _, _, _, url in links:
+        found.setdefault(url, []).append(s)
+    assert {tuple(r) for r in search.duplicate_application_links(spark, sf001).collect()} == {
+        (url, len(ids), len(set(ids))) for url, ids in found.items() if len(ids) > 1}
+
+
+SUMMARY = ["Reference", "Application Validated", "Address", "Proposal", "Decision", "Decision Issued Date"]
+DETAILS = ["Application Type", "Actual Decision Level", "Expected Decision Level"]
+
+
+def test_table_page_jobs(spark, sf001, snaps):
+    values = {r["snapshot_id"]: H.table_values(r["html"]) if r["html"] is not None else None for r in snaps if r["page_kind"] in ("summary", "details")}
+    assert {tuple(r) for r in applications.table_value_extract(spark, sf001).collect()} == {
+        (i, label, v.get(label)) for i, v in values.items() if v is not None for label in SUMMARY + DETAILS}
+    for kind, labels, job in (("summary", SUMMARY, applications.summary_fields), ("details", DETAILS, applications.details_fields)):
+        got = job(spark, sf001).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(((r["snapshot_id"], r["url"], r["attempt"], *[
+            (values[r["snapshot_id"]] or {}).get(label) for label in labels]) for r in snaps if r["page_kind"] == kind), key=str)
+
+
+def test_summary_details_join(spark, sf001, snaps):
+    by_url = {}
+    for r in sorted(snaps, key=lambda r: (r["attempt"], r["snapshot_id"])):
+        by_url.setdefault((r["page_kind"], r["url"]), []).append(r)
+    want = {(url, *record_for(url, by_url)) for kind, url in by_url if kind == "summary"}
+    assert {tuple(r) for r in applications.summary_details_join(spark, sf001).collect()} == {r for r in want if r[1] is not None}
+
+
+def test_comment_page_jobs(spark, sf001, snaps):
+    raw = [(r, i + 1, c) for r in snaps if r["page_kind"] == "comments" and r["html"] is not None for i, c in enumerate(H.comments(r["html"]))]
+    assert {tuple(r) for r in comments.comment_extract(spark, sf001).collect()} == {
+        (r["snapshot_id"], r["url"], r["attempt"], pos, *c) for r, pos, c in raw}
+    none = lambda value, clean=lambda x: x: "None" if value is None else clean(value)
+    assert {tuple(r) for r in comments.comment_field_clean(spark, sf001).collect()} == {
+        (r["snapshot_id"], pos, none(text), none(address), none(stance, lambda x: x.strip("()")),
+         none(date, lambda x: x.replace("Comment submitted date:", "").strip())) for r, pos, (text, address, stance, date) in raw}
+
+
+def test_comment_walk_jobs(spark, sf001, snaps):
+    usable = {}
+    for r in sorted(snaps, key=lambda r: (r["attempt"], r["snapshot_id"])):
+        if r["page_kind"] == "comments" and (r["error"] is None or "429" not in r["error"]):
+            usable.setdefault(r["url"], r)
+    paged = {}
+    for url, r in usable.items():
+        base, _, number = url.rpartition("&neighbourCommentsPager.page=")
+        if re.fullmatch("[1-9][0-9]*", number):
+            paged.setdefault(base, {})[int(number)] = None if r["error"] is not None or r["html"] is None else H.comments(r["html"])
+    firsts, cut, ids = [], [], []
+    for council, app, url in {(r["council"], r["app_id"], r["application_url"]) for r in table(sf001, "comment_requests")}:
+        pages, seen, n, reading = paged.get(url.replace("summary", "neighbourComments"), {}), set(), 0, True
+        for page in sorted(pages):
+            new = []
+            for pos, (text, *_) in enumerate(pages[page] or [], 1):
+                text = "None" if text is None else text
+                if text not in seen:
+                    seen.add(text)
+                    new.append((council, app, page, pos, text))
+            firsts += new
+            reading = reading and bool(new) and (page == 1 or page - 1 in pages)
+            if reading:
+                cut.append((council, app, url, page, len(new)))
+                ids += [(*row[:4], f"{app}_{n + i}") for i, row in enumerate(new, 1)]
+                n += len(new)
+    assert sorted(map(tuple, comments.comment_dedup(spark, sf001).collect())) == sorted(firsts)
+    assert sorted(map(tuple, comments.comment_page_cutoff(spark, sf001).collect())) == sorted(cut)
+    assert sorted(map(tuple, comments.comment_id_assign(spark, sf001).collect())) == sorted(ids)
+
+
+def test_page_source_is_not_shuffled(spark, sf001):
+    """No exchange of the scan and of the records carries the page source."""
+    from plansight.operators import applications as A
+    from plansight.plans import crawl
+    from plansight.sources.tables import Tables
+    tables = Tables(spark, sf001)
+    for df in (crawl.page_snapshot_scan(spark, sf001), A.application_records(tables.url_lists, A.pages_of(tables.page_snapshots, tables.url_lists))):
+        plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        exchanges = re.findall(r"(?m)^\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[(.*)\]$", plan)
+        assert exchanges and not any("html#" in columns for columns in exchanges)
