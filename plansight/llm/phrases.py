@@ -30,7 +30,7 @@ from plansight.session import Scratch, materialize, ship_package
 #: Phrases that a leaf holds before it bursts, and into how many leaves.
 BURST, FAN = 1 << 16, 8
 #: Phrases and words that a task holds; beyond that it writes runs.
-ROOM, VOCABULARY = 3 << 20, 1 << 19
+ROOM, VOCABULARY = 2 << 20, 1 << 19
 #: Bytes of text whose phrases are merged in one part.
 PART_BYTES = 8 << 20
 
