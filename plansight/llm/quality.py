@@ -28,6 +28,8 @@ LABELLED_ROWS = 20_000
 #: Documents of either class that each classifier labels in a round.
 NEW_LABELS = 500
 ROUNDS = 2
+#: Tasks that a model is fitted in: each sends an array of all features to the driver.
+FIT_TASKS = 4
 #: A classifier labels only documents it is at least this certain of.
 CERTAIN = 0.95
 #: Enough text features that the words of a long clean text seldom share one with a telling word.
@@ -54,7 +56,7 @@ def _views(docs: DataFrame, doc_id: str, text: str, metadata: tuple[str, ...]) -
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     return LogisticRegression(featuresCol=view, labelCol="good", maxIter=25, regParam=1e-3, standardization=False,
-                              rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_out").fit(rows)
+                              rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_out").fit(rows.coalesce(FIT_TASKS))
 
 
 def _log_odds(view: str) -> Column:
@@ -105,7 +107,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         models = {view: _fit(rows, view) for view, rows in seen.items()}
         pool = docs.join(known.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti").where(F.col(doc_id).isNotNull())
         for _ in range(ROUNDS):
-            scored = scratch.table(_score(_views(pool, doc_id, text, metadata), models).select("doc_id", "words_odds", "page_odds"))
+            scored = scratch.table(_score(_views(pool, doc_id, text, metadata), models).select(
+                "doc_id", "words_odds", "page_odds", F.xxhash64(F.col(f"doc.`{text}`")).alias("copy")))
+            # Of equal texts one is enough to learn from.
+            scored = scratch.table(scored.groupBy("copy").agg(F.min(F.struct("doc_id", "words_odds", "page_odds")).alias("one")).select("one.*"))
             for view, other in (("words", "page"), ("page", "words")):
                 odds, limit = F.col(f"{view}_odds"), F.lit(CERTAIN / (1 - CERTAIN))
                 sure = [scored.where(side * odds >= F.log(limit)).orderBy(side * -odds, "doc_id").limit(NEW_LABELS)
@@ -114,6 +119,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
                 new = scratch.table(_views(docs.join(F.broadcast(sure.select(F.col("doc_id").alias(doc_id))), doc_id, "left_semi"),
                                            doc_id, text, metadata).drop("doc").join(sure, "doc_id"))
                 seen[other] = seen[other].unionByName(new)
+                # What is labelled leaves the pool.
+                pool = pool.join(F.broadcast(sure.select(F.col("doc_id").alias(doc_id))), doc_id, "left_anti")
             models = {view: _fit(rows, view) for view, rows in seen.items()}
         checked = scratch.table(_score(labelled.where(held), models).select("words_odds", "page_odds", "good"))
         prior = checked.agg(F.avg("good")).first()[0]
