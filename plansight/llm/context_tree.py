@@ -33,7 +33,7 @@ TOP = 1
 #: Never part of UTF-8; stands before the first byte of a text and ends it.
 EDGE = 0xFF
 #: Bytes of the texts that one task counts or scores at once.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Bytes for which NumPy holds arrays of 64-bit values at once.
 PIECE = 1 << 20
 
