@@ -82,7 +82,7 @@ def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tup
     return np.logaddexp(below, alone) - np.log(2), 1 / (1 + np.exp(np.minimum(below - alone, 700))), one
 
 
-def _decisions(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+def _decisions(keys: np.ndarray, counts: np.ndarray, keep_levels: bool) -> Iterator[tuple]:
     """The nodes below the top of the tree, for each of the eight decisions of
     a byte: order of the sequences, their outcomes, the levels from the
     deepest up as (node of each entry one level deeper, weight, estimate), and
@@ -99,7 +99,8 @@ def _decisions(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
             starts = np.flatnonzero(new)
             zeros, ones = np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
             mixed, own, one = _weigh(zeros, ones, None if mixed is None else np.add.reduceat(mixed, starts))
-            levels.append((np.cumsum(new) - 1, own, one))
+            if keep_levels:
+                levels.append((np.cumsum(new, dtype=np.int32) - np.int32(1), own, one))
             node = node[starts] >> 8
         yield order, bit, levels, (node & 255) << 8 | node >> 8, zeros, ones, mixed
 
@@ -108,7 +109,7 @@ def top_sums(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """What these sequences add to the nodes with one byte of context, named
     256 * context + decision: zeros, ones and the log-probability below."""
     sums = np.zeros((3, 1 << 16))
-    for *_, place, zeros, ones, mixed in _decisions(keys, counts):
+    for *_, place, zeros, ones, mixed in _decisions(keys, counts, False):
         sums += [np.bincount(place, x, 1 << 16) for x in (zeros, ones, mixed)]
     return sums
 
@@ -128,7 +129,7 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarra
     ``keys`` are distinct and hold all sequences with the same two nearest
     bytes of context; a count of 0 marks one that is only asked for."""
     total = np.zeros(len(keys))
-    for order, bit, levels, place, *_ in _decisions(keys, counts):
+    for order, bit, levels, place, *_ in _decisions(keys, counts, True):
         told, left = top[0][place], top[1][place]
         for nodes, own, one in reversed(levels):
             told, left = (told + left * own * one)[nodes], (left * (1 - own))[nodes]
@@ -159,8 +160,14 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate(items), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
+    keys = np.concatenate(items)
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    # What is in order already is merged by a stable sort.
+    order = np.argsort(keys, kind="stable")
+    keys, totals = keys[order], np.concatenate(counts)[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(totals, starts).astype(np.int64)
 
 
 def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
