@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -53,6 +52,9 @@ class Leaf:
         self.waiting += len(keys)
 
     def settle(self) -> None:
+        # Imported where tasks run: the driver has no use for its memory.
+        import pandas as pd
+
         if self.waiting:
             number, keys = pd.factorize(np.concatenate([self.keys, *self.new]))
             weights = np.ones(len(number))
