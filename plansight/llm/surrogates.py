@@ -42,7 +42,7 @@ SYLLABLES = {
 SECRET_NAMES = (r"(?:(?i:p(?:ass(?:word|wd|wort|phrase|code)|wd)|kennwort|contrase[ñÑ]a|mot de passe|secret|token|credential"
                 r"|(?:a(?:pi|ccess|ccount|uth)|private|encryption|signing|client)[ _-]?key)|[Пп]ароль|ПАРОЛЬ|[Κκ]ωδικός|ΚΩΔΙΚΟΣ)")
 #: A secret in quotes, or up to the next blank; masked ones (only signs) are none.
-SECRET = r"""(?:"(?=[^"\n]*[\p{L}\p{N}])[^"\n]{6,500}"|'(?=[^'\n]*[\p{L}\p{N}])[^'\n]{6,500}'|["']?(?=[^\s"',;]*[\p{L}\p{N}])[^\s"',;]{6,})"""
+SECRET = r"""(?:"(?=[^"\n]*[\p{L}\p{N}])[^"\n]{6,}"|'(?=[^'\n]*[\p{L}\p{N}])[^'\n]{6,}'|["']?(?=[^\s"',;]*[\p{L}\p{N}])[^\s"',;]{6,})"""
 #: All that stands in front of the secret itself.
 SECRET_SIGN = rf"""{SECRET_NAMES}[sS]?(?:[_-]\w{{1,20}}){{0,3}}["']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}"""
 
@@ -97,7 +97,7 @@ COUNTRY_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d
 
 #: Kinds in the order in which they are tried at one place of a text.
 PATTERNS = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "password": SECRET_SIGN + SECRET,
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "internet_address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
