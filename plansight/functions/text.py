@@ -50,6 +50,12 @@ def postcode_extract(c) -> Column:
     return F.concat(m.substr(F.lit(1), F.length(m) - 3), F.lit(" "), F.substring(m, -3, 3))
 
 
+def postcode_spaced(c) -> Column:
+    """An extracted postcode with no blank but the one before its last three characters."""
+    bare = F.regexp_replace(col_(c), WS, "")
+    return F.concat(F.left(bare, F.length(bare) - 3), F.lit(" "), F.right(bare, F.lit(3)))
+
+
 def postcode_validate(c) -> Column:
     """True when the stripped text starts with a UK postcode; anything may follow."""
     return F.coalesce(ustrip(col_(c)).rlike(rf"\A{POSTCODE}"), F.lit(False))

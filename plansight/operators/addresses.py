@@ -43,11 +43,9 @@ def locate(rows: DataFrame, postcode: str, points: DataFrame, lat: str = "lat",
 
     ``points`` lists (postcode, lat, lon), repeated rows being copies.  Blanks
     inside a postcode do not matter."""
-    bare = F.regexp_replace(postcode, tx.WS, "")
-    spaced = F.concat(F.left(bare, F.length(bare) - 3), F.lit(" "), F.right(bare, F.lit(3)))
     known = points.dropDuplicates(["postcode"]).select(
         F.col("postcode").alias("_point"), F.col("lat").alias(lat), F.col("lon").alias(lon))
-    return rows.join(known, spaced == known["_point"], "left").drop("_point")
+    return rows.join(known, tx.postcode_spaced(postcode) == known["_point"], "left").drop("_point")
 
 
 def address_dedup(df: DataFrame, pos: str = "pos", address: str = "address") -> DataFrame:

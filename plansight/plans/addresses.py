@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from plansight.functions import geo
 from plansight.functions import text as tx
 from plansight.operators import addresses as ops
+from plansight.operators import search as S
 from plansight.operators.applications import application_table
+from plansight.operators.hotspots import hotspots
 from plansight.operators.misspellings import misspelt_pairs
 from plansight.operators.nearest import nearest
+from plansight.plans import applications as apps
 from plansight.session import materialize
 from plansight.sources.tables import Tables
 
@@ -62,16 +65,43 @@ def misspelt_addresses(spark: SparkSession, root: str) -> DataFrame:
     return misspelt_pairs(found, "pos", "key").toDF("pos_a", "pos_b", "edits")
 
 
+def _at_postcode(rows: DataFrame, t: Tables) -> DataFrame:
+    """``rows`` with the coordinates of the postcode in their address."""
+    return ops.locate(rows.withColumn("postcode", tx.postcode_extract("address")), "postcode", t.postcode_points)
+
+
 def nearest_applications(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` planning applications closest to every address, by postcode."""
     t = Tables(spark, root)
-    at_postcode = lambda rows: ops.locate(rows.withColumn("postcode", tx.postcode_extract("address")), "postcode", t.postcode_points)
-    applications = at_postcode(application_table(t.page_snapshots).select("url", "reference", "address"))
-    addresses = materialize(at_postcode(t.addresses).select("pos", "lat", "lon"), "located_addresses")
+    applications = _at_postcode(application_table(t.page_snapshots).select("url", "reference", "address"), t)
+    addresses = materialize(_at_postcode(t.addresses, t).select("pos", "lat", "lon"), "located_addresses")
     return addresses.join(nearest(addresses, applications, "url", k, ("reference",)), ["lat", "lon"]).select(
         "pos", "rank", "url", "reference", "km")
 
 
+def development_hotspots(spark: SparkSession, root: str, km: float = 0.5, least: int = 10) -> DataFrame:
+    """Applications in places where ``least`` or more lie within ``km``, with
+    the hotspot that each belongs to."""
+    t = Tables(spark, root)
+    return hotspots(_at_postcode(application_table(t.page_snapshots).select("url", "address"), t), "url", km, least)
+
+
+def address_search_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Postcodes of the listed addresses that are still to be searched, each with
+    the council that handles most applications in its district (NULL if unknown)."""
+    t = Tables(spark, root)
+    code = lambda c: tx.postcode_spaced(tx.postcode_extract(c))
+    district = F.substring_index("postcode", " ", 1)
+    wanted = t.addresses.select(code("address").alias("postcode")).where("postcode IS NOT NULL").groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("n_addresses"))
+    records = apps.search_records(spark, root).select("council", "url", code("address").alias("postcode")).where("postcode IS NOT NULL")
+    counts = records.dropDuplicates(["council", "url"]).groupBy(district.alias("district"), "council").agg((-F.count(F.lit(1))).alias("n"))
+    handled = counts.groupBy("district").agg(F.min(F.struct("n", "council")).alias("most")).select("district", "most.council")
+    done = S.resolve_searches(t.searches, t.councils).select(code("postcode").alias("postcode"), "council").distinct()
+    return wanted.withColumn("district", district).join(handled, "district", "left").join(
+        done, ["postcode", "council"], "left_anti").select("postcode", "council", "n_addresses")
+
+
 def haversine_distance(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle km of every coordinate pair."""
     c = Tables(spark, root).coordinate_pairs

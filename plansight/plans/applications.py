@@ -16,6 +16,7 @@ from plansight.operators import applications as A
 from plansight.operators import extract as X
 from plansight.operators import history
 from plansight.operators import search as S
+from plansight.operators.precedents import precedents
 from plansight.session import materialize, run_folder
 from plansight.sources import sinks
 from plansight.sources.tables import Tables
@@ -229,6 +230,14 @@ def proposal_word_counts(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def decision_precedents(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every undecided application the ``k`` decided ones of its council
+    with the most similar proposals, and how they were decided."""
+    e = materialize(_distinct_url_records(search_records(spark, root), True).select(
+        "council", "url", "description", "decision", "decision_date"), "proposals")
+    return precedents(e.where("decision IS NULL AND decision_date IS NULL"), e.where("decision IS NOT NULL"), k)
+
+
 def decision_level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per council, applications decided at another level than expected
     (for example expected delegated, decided by committee): one row per

@@ -15,6 +15,7 @@ from plansight.operators import comments as C
 from plansight.operators import extract as X
 from plansight.operators import graph, similarity, totals
 from plansight.operators import search as S
+from plansight.operators.groups import groups
 from plansight.plans import applications as apps
 from plansight.plans.crawl import utc_day
 from plansight.session import materialize, run_folder
@@ -106,20 +107,45 @@ def frequent_commenter_addresses(spark: SparkSession, root: str, k: int = 20) ->
     return counts.orderBy(F.desc("n_applications"), "address_key").limit(k)
 
 
+def commenter_groups(spark: SparkSession, root: str, m: int = 3) -> DataFrame:
+    """Addresses that keep commenting on the same ``m`` or more applications."""
+    place = F.to_json(F.struct("app_id", F.lower(tx.ustrip("council")).alias("council")))
+    return groups(_keyed(spark, root).select(F.col("address_key").alias("member"), place.alias("place")), m).toDF(
+        "commenters", "n_applications")
+
+
 def comments_enriched(spark: SparkSession, root: str) -> DataFrame:
     e = addr.address_enrich(accepted_comments(spark, root))
     return e.select("council", "comment_id", "address", "postcode", "street", "city", "cleaned_address")
 
 
+def _comments_found(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
+    """Accepted comments on the applications among the search records."""
+    requests = materialize(records.where(F.col("reference").isNotNull()).select(
+        "council", F.col("reference").alias("app_id"), F.col("url").alias("application_url")).distinct(), "found_applications")
+    return C.CommentWalk(requests, Tables(spark, root).snapshots("comments")).accepted().select(
+        "council", "application_url", "comment_id", "app_id", "address", "stance", "date", "comment_text")
+
+
 def search_comments(spark: SparkSession, root: str) -> DataFrame:
     """Every public comment on the applications that the searches find,
     written as a comments table."""
-    found = apps.search_records(spark, root).where(F.col("reference").isNotNull())
-    requests = materialize(found.select(
-        "council", F.col("reference").alias("app_id"), F.col("url").alias("application_url")).distinct(), "found_applications")
-    rows = C.CommentWalk(requests, Tables(spark, root).snapshots("comments")).accepted().select(
-        "council", "application_url", "comment_id", "app_id", "address", "stance", "date", "comment_text")
-    return sinks.write_table(rows, run_folder(spark, "search_comments"))
+    return sinks.write_table(_comments_found(spark, root, apps.search_records(spark, root)), run_folder(spark, "search_comments"))
+
+
+def opinion_by_decision(spark: SparkSession, root: str) -> DataFrame:
+    """Per decision: applications, those with comments, objections, support, and
+    applications where one of them prevails."""
+    decided = materialize(apps.search_records(spark, root).where("reference IS NOT NULL AND decision IS NOT NULL").select(
+        "council", "url", "reference", "decision").dropDuplicates(["council", "url"]), "decided_applications")
+    stance = tx.ustrip("stance")
+    said = _comments_found(spark, root, decided).groupBy("council", F.col("application_url").alias("url")).agg(
+        F.count_if(stance == "Objects").alias("against"), F.count_if(stance == "Supports").alias("for"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias({"against": "objections", "for": "supports"}[c])
+    return decided.join(said, ["council", "url"], "left").groupBy("decision").agg(
+        F.count(F.lit(1)).alias("applications"), F.count("against").alias("commented"), total("against"), total("for"),
+        F.count_if(F.col("against") > F.col("for")).alias("mostly_objecting"),
+        F.count_if(F.col("for") > F.col("against")).alias("mostly_supporting"))
 
 
 def comment_distances(spark: SparkSession, root: str) -> DataFrame:
