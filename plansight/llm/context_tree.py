@@ -150,13 +150,20 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit values, all first bytes before all second ones: small numbers
-    then leave long runs of zeros, which Spark's compression removes."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, all first bytes before all second ones.  Bytes that are zero
+    in all values are left out; the first byte says which of the eight are there."""
+    planes = values.view(np.uint8).reshape(-1, 8).T
+    used = planes.any(axis=1)
+    used[0] = True
+    return np.packbits(used).tobytes() + planes[used].tobytes()
 
 
 def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    used = np.unpackbits(np.frombuffer(packed[:1], np.uint8)).astype(bool)
+    held = np.frombuffer(packed, np.uint8, offset=1).reshape(used.sum(), -1)
+    planes = np.zeros((held.shape[1], 8), np.uint8)
+    planes[:, used] = held.T
+    return planes.view(kind).ravel()
 
 
 def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -206,17 +213,39 @@ def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
     return pa.table(list(map(list, zip(*rows))), schema=_ASKED)
 
 
-def _part(table: pa.Table) -> tuple[int, list[np.ndarray], np.ndarray, np.ndarray]:
-    """Kind of a part, the items of each chunk, and the distinct items with
-    their counts in all chunks."""
-    items = [np.cumsum(_unpack(x.as_py())) for x in table.column("items")]
-    return table.column("kind")[0].as_py(), items, *_gather(items, [_unpack(x.as_py()) for x in table.column("counts")])
+def _part(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    """Kind of a part, and its distinct items with their counts in all chunks.
+    Chunks are merged as soon as they outgrow what is merged already, so many
+    chunks with the same items take little room."""
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for items, own in zip(table.column("items"), table.column("counts")):
+        keys.append(np.cumsum(_unpack(items.as_py())))
+        counts.append(_unpack(own.as_py()))
+        if sum(map(len, keys[1:])) > max(len(keys[0]), PIECE // 4):
+            merged = _gather(keys, counts)
+            keys, counts = [merged[0]], [merged[1]]
+    return table.column("kind")[0].as_py(), *_gather(keys, counts)
+
+
+def _subtrees(keys: np.ndarray) -> Iterator[slice]:
+    """Runs of sorted sequences, cut only where the two nearest bytes of context change."""
+    near = keys >> 8 * (DEPTH - TOP)
+    starts = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]]))
+    low = 0
+    for start, end in zip(starts, [*starts[1:], len(keys)]):
+        if end - low > PIECE // 4 and start > low:
+            yield slice(low, start)
+            low = start
+    yield slice(low, len(keys))
 
 
 def _sum_part(table: pa.Table) -> pa.Table:
     """What a part adds to the top of the tree; of words, how many are known."""
-    kind, _, keys, counts = _part(table)
-    sums = top_sums(keys, counts) if kind == _SEQUENCE else np.array([[np.count_nonzero(counts)], [0], [0]], float)
+    kind, keys, counts = _part(table)
+    if kind == _SEQUENCE:
+        sums = sum(top_sums(keys[run], counts[run]) for run in _subtrees(keys))
+    else:
+        sums = np.array([[np.count_nonzero(counts)], [0], [0]], float)
     nodes = np.flatnonzero(sums.any(axis=0))
     return pa.table([np.full(len(nodes), kind, np.int8), nodes.astype(np.int32), *sums[:, nodes]], schema=_SUMS)
 
@@ -224,10 +253,11 @@ def _sum_part(table: pa.Table) -> pa.Table:
 def _answer_part(table: pa.Table, top: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """For each chunk its items of this part, with the log-probability of
     sequences (to 36 binary digits) and the count of words."""
-    kind, items, keys, counts = _part(table)
+    kind, keys, counts = _part(table)
     if kind == _SEQUENCE:
-        counts = log_probabilities(keys, counts, top).view(np.int64) & ~0xFFFF
-    answers = [_pack(counts[np.searchsorted(keys, own)]) for own in items]
+        for run in _subtrees(keys):
+            counts[run] = log_probabilities(keys[run], counts[run], top).view(np.int64) & ~0xFFFF
+    answers = [_pack(counts[np.searchsorted(keys, np.cumsum(_unpack(own.as_py())))]) for own in table.column("items")]
     return pa.table([table.column("chunk"), table.column("kind"), table.column("items"), pa.array(answers, pa.binary())], schema=_TOLD)
 
 
