@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plansight.llm.text_arrays import LOWER, blocks, text_bytes, words
+from plansight.llm.text_arrays import LOWER, blocks, release_memory, text_bytes, words
 from plansight.session import Scratch, materialize, ship_package
 
 #: Bytes of context.  A sequence of one byte more fills 56 of 63 bits.
@@ -283,11 +283,11 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
     parts = min(2 * (size // CHUNK_BYTES + 1), 1 << 16)
     with Scratch(spark, "text_scores") as scratch:
-        asked = scratch.table(rows.groupBy("chunk").applyInArrow(lambda t: _count_chunk(t, parts), _ddl(_ASKED)))
+        asked = scratch.table(rows.groupBy("chunk").applyInArrow(lambda t: release_memory(_count_chunk(t, parts)), _ddl(_ASKED)))
         totals = sum(int(_unpack(r["counts"])[0]) for r in asked.where(F.col("kind") == _TOTAL).select("counts").toLocalIterator())
         by_part = asked.where(F.col("kind") != _TOTAL).groupBy("kind", "part")
         # At most 256 contexts times 255 decisions, whatever the size of the input.
-        top = by_part.applyInArrow(_sum_part, _ddl(_SUMS)).groupBy("kind", "node").agg(
+        top = by_part.applyInArrow(lambda t: release_memory(_sum_part(t)), _ddl(_SUMS)).groupBy("kind", "node").agg(
             F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
         sums = np.zeros((3, 1 << 16))
         for kind, node, *values in top:
@@ -295,7 +295,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 sums[:, node] = values
         distinct = int(sum(r[2] for r in top if r[0] == _WORD)) + (totals > 0)
         answers = top_answers(sums)
-        told = by_part.applyInArrow(lambda t: _answer_part(t, answers), _ddl(_TOLD))
+        told = by_part.applyInArrow(lambda t: release_memory(_answer_part(t, answers)), _ddl(_TOLD))
         ends = rows.where("train").count()
         weight = 0.1 * (distinct + 1) + totals
         unknown, end = float(np.log10(0.1 / weight)), float(np.log10((ends + 0.1) / weight))
@@ -337,4 +337,4 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
                 "bits_per_byte": -worth / np.log10(2) / (np.diff(offsets) + 1)})
 
         return materialize(rows.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
-            score, _SCORES.format(rows.schema["doc_id"].dataType.simpleString())), "text_scores")
+            lambda texts, told: release_memory(score(texts, told)), _SCORES.format(rows.schema["doc_id"].dataType.simpleString())), "text_scores")

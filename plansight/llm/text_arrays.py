@@ -9,6 +9,7 @@ A to Z count as a to z.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,3 +92,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=running[1:])
     hashes = (running[ends + 1] - running[starts]) * inverse[starts]
     return mix(hashes), np.searchsorted(starts, offsets)
+
+
+def release_memory(result: pa.Table) -> pa.Table:
+    """``result``, after what was freed on the way to it has gone back to the
+    system.  Python workers live on between tasks, and memory that they keep
+    is missing from the rest of the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:  # only the GNU C library has it
+        trim(0)
+    return result
