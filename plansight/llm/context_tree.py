@@ -10,7 +10,7 @@ Texts are dealt into chunks.  Each chunk lists the distinct byte sequences and
 words that it holds, with their counts in the training texts, and sends them
 to the part of the tree that their two nearest bytes of context belong to.
 A part adds up the counts of all chunks, builds its subtrees and sends every
-chunk the probabilities that it asked for.  Only the top of the tree, at most
+chunk the probabilities that it asked for, in the same order.  Only the top of the tree, at most
 65,280 nodes, is put together from all parts first.
 """
 
@@ -140,7 +140,7 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, top: tuple[np.ndarra
 #: Kinds of items that a chunk counts and asks for, and the kind of its number of tokens.
 _SEQUENCE, _WORD, _TOTAL = 0, 1, 2
 _ASKED = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("part", pa.int32()), ("items", pa.binary()), ("counts", pa.binary())])
-_TOLD = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("items", pa.binary()), ("answers", pa.binary())])
+_TOLD = pa.schema([("chunk", pa.int64()), ("kind", pa.int8()), ("part", pa.int32()), ("answers", pa.binary())])
 _SUMS = pa.schema([("kind", pa.int8()), ("node", pa.int32()), ("zeros", pa.float64()), ("ones", pa.float64()), ("below", pa.float64())])
 
 
@@ -177,15 +177,11 @@ def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return keys[starts], np.add.reduceat(totals, starts).astype(np.int64)
 
 
-def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
-    """Items of a chunk of texts, with their count in the training texts: one
-    row for each part of the items.  The two nearest bytes of context decide
-    the part of a sequence."""
-    data, offsets = text_bytes(table.column("text"))
-    train = table.column("train").to_numpy()
+def _chunk_items(data: np.ndarray, offsets: np.ndarray, learn: np.ndarray, parts: int) -> Iterator[tuple]:
+    """For each kind the distinct items of a chunk of texts in order, their counts
+    in the texts where ``learn`` is 1, and the part of each.  The two nearest
+    bytes of context decide the part of a sequence."""
     found = {_SEQUENCE: ([], []), _WORD: ([], [])}
-    tokens = 0
-    learn = train.astype(np.int64)
     for keys, text in sequences(data, offsets):
         # The lowest bit says whether a sequence is one to learn from.
         keys = np.sort(keys << 1 | learn[text])
@@ -193,18 +189,26 @@ def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
         found[_SEQUENCE][0].append(keys[new] >> 1)
         found[_SEQUENCE][1].append(np.add.reduceat(keys & 1, new))
     for lo, hi in blocks(offsets, PIECE):
-        own, at = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-        hashes, first = words(own, at)
+        hashes, first = words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
         known, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
         found[_WORD][0].append(known)
         found[_WORD][1].append(np.bincount(numbers, np.repeat(learn[lo:hi], np.diff(first)), len(known)))
-        tokens += int((np.diff(first) + 1) @ learn[lo:hi])
+    for kind in (_SEQUENCE, _WORD):
+        keys, counts = _gather(*found.pop(kind))
+        near = keys >> 8 * (DEPTH - TOP) if kind == _SEQUENCE else keys
+        yield kind, keys, counts, ((near & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16
+
+
+def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
+    """Items of a chunk of texts, with their count in the training texts: one
+    row for each part of the items."""
+    data, offsets = text_bytes(table.column("text"))
+    learn = table.column("train").to_numpy().astype(np.int64)
     chunk = table.column("chunk")[0].as_py()
+    tokens = sum(int((np.diff(words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])[1]) + 1) @ learn[lo:hi])
+                 for lo, hi in blocks(offsets, PIECE))
     rows = [(chunk, _TOTAL, 0, b"", _pack(np.array([tokens])))]
-    for kind, lists in found.items():
-        keys, counts = _gather(*lists)
-        near = keys >> 8 * (DEPTH - TOP) if kind == _SEQUENCE else keys
-        part = ((near & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16
+    for kind, keys, counts, part in _chunk_items(data, offsets, learn, parts):
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         for p in np.flatnonzero(np.diff(cuts)):
@@ -251,14 +255,14 @@ def _sum_part(table: pa.Table) -> pa.Table:
 
 
 def _answer_part(table: pa.Table, top: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    """For each chunk its items of this part, with the log-probability of
-    sequences (to 36 binary digits) and the count of words."""
+    """For each chunk, in the order of its items of this part, the log-probability
+    of sequences (to 36 binary digits) and the count of words."""
     kind, keys, counts = _part(table)
     if kind == _SEQUENCE:
         for run in _subtrees(keys):
             counts[run] = log_probabilities(keys[run], counts[run], top).view(np.int64) & ~0xFFFF
     answers = [_pack(counts[np.searchsorted(keys, np.cumsum(_unpack(own.as_py())))]) for own in table.column("items")]
-    return pa.table([table.column("chunk"), table.column("kind"), table.column("items"), pa.array(answers, pa.binary())], schema=_TOLD)
+    return pa.table([table.column("chunk"), table.column("kind"), table.column("part"), pa.array(answers, pa.binary())], schema=_TOLD)
 
 
 _SCORES = ("doc_id {}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
@@ -302,15 +306,16 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
 
         def score(texts: pa.Table, told: pa.Table) -> pa.Table:
             data, offsets = text_bytes(texts.column("text"))
-            kinds, tables = told.column("kind").to_numpy(), []
-            for k, form in ((_SEQUENCE, np.float64), (_WORD, np.int64)):
-                own = told.filter(pa.array(kinds == k))
-                item = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(x.as_py())) for x in own.column("items"))])
-                value = np.concatenate([np.zeros(0, form), *(_unpack(x.as_py(), form) for x in own.column("answers"))])
-                if k == _WORD:
+            told, tables = told.sort_by("part"), []
+            kinds = told.column("kind").to_numpy()
+            for kind, item, _, part in _chunk_items(data, offsets, np.zeros(len(texts), np.int64), parts):
+                form = np.float64 if kind == _SEQUENCE else np.int64
+                answers = told.column("answers").filter(pa.array(kinds == kind))
+                value = np.zeros(len(item), form)
+                value[np.argsort(part, kind="stable")] = np.concatenate([np.zeros(0, form), *(_unpack(x.as_py(), form) for x in answers)])
+                if kind == _WORD:
                     item, value = item[value > 0], np.log10((value[value > 0] + 0.1) / weight)
-                order = np.argsort(item)
-                tables.append((item[order], value[order]))
+                tables.append((item, value))
             worth = np.zeros(len(texts))
             for keys, text in sequences(data, offsets):
                 order = np.argsort(keys)
