@@ -80,6 +80,27 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Removes the shuffle files of a query when it ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df, path: str) -> None:
+    """Write ``df`` as Parquet and give the disk of its shuffles back.
+
+    Once the table is there nothing reads them again, and jobs of many steps
+    would otherwise hold those of all steps at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, None)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_FREE_SHUFFLES)
+        else:
+            conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(df, job: str):
     """Write ``df`` once as Parquet under the shared work folder and return
     the table read back.
@@ -92,7 +113,7 @@ def materialize(df, job: str):
     spark = df.sparkSession
     path = run_folder(spark, job)
     hadoop_path, fs = _file_system(spark, path)
-    df.write.parquet(path)
+    _write(df, path)
     fs.deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -115,7 +136,7 @@ class Scratch:
         """``df`` written once and read back."""
         self.made += 1
         path = f"{self.folder}/{self.made}"
-        df.write.parquet(path)
+        _write(df, path)
         out = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(out)] = path
         return out
