@@ -291,15 +291,17 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         totals = sum(int(_unpack(r["counts"])[0]) for r in asked.where(F.col("kind") == _TOTAL).select("counts").toLocalIterator())
         by_part = asked.where(F.col("kind") != _TOTAL).groupBy("kind", "part")
         # At most 256 contexts times 255 decisions, whatever the size of the input.
-        top = by_part.applyInArrow(lambda t: release_memory(_sum_part(t)), _ddl(_SUMS)).groupBy("kind", "node").agg(
-            F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
+        top = scratch.table(by_part.applyInArrow(lambda t: release_memory(_sum_part(t)), _ddl(_SUMS)).groupBy("kind", "node").agg(
+            F.sum("zeros"), F.sum("ones"), F.sum("below"))).collect()
         sums = np.zeros((3, 1 << 16))
         for kind, node, *values in top:
             if kind == _SEQUENCE:
                 sums[:, node] = values
         distinct = int(sum(r[2] for r in top if r[0] == _WORD)) + (totals > 0)
         answers = top_answers(sums)
-        told = by_part.applyInArrow(lambda t: release_memory(_answer_part(t, answers)), _ddl(_TOLD))
+        # As a table, so that the items and their shuffle are gone before the texts are dealt out again.
+        told = scratch.table(by_part.applyInArrow(lambda t: release_memory(_answer_part(t, answers)), _ddl(_TOLD)))
+        scratch.drop(asked)
         ends = rows.where("train").count()
         weight = 0.1 * (distinct + 1) + totals
         unknown, end = float(np.log10(0.1 / weight)), float(np.log10((ends + 0.1) / weight))
