@@ -167,9 +167,13 @@ def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct items in order and the sums of their counts.  Empties ``items``,
+    so that they are not held twice.  Without ``counts`` there are no sums."""
     keys = np.concatenate(items)
-    if not len(keys):
-        return keys, np.zeros(0, np.int64)
+    items.clear()
+    if not counts or not len(keys):
+        keys.sort()
+        return keys[np.diff(keys, prepend=~keys[:1]) != 0], np.zeros(0, np.int64)
     # What is in order already is merged by a stable sort.
     order = np.argsort(keys, kind="stable")
     keys, totals = keys[order], np.concatenate(counts)[order]
@@ -177,26 +181,33 @@ def _gather(items: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return keys[starts], np.add.reduceat(totals, starts).astype(np.int64)
 
 
-def _chunk_items(data: np.ndarray, offsets: np.ndarray, learn: np.ndarray, parts: int) -> Iterator[tuple]:
+def _chunk_items(data: np.ndarray, offsets: np.ndarray, learn: np.ndarray | None, parts: int) -> Iterator[tuple]:
     """For each kind the distinct items of a chunk of texts in order, their counts
     in the texts where ``learn`` is 1, and the part of each.  The two nearest
-    bytes of context decide the part of a sequence."""
-    found = {_SEQUENCE: ([], []), _WORD: ([], [])}
+    bytes of context decide the part of a sequence.  Without ``learn`` nothing is
+    counted, which takes a third of the memory."""
+    def part(near: np.ndarray) -> np.ndarray:
+        return (((near & 0xFFFF).astype(np.uint32) * 40503 & 0xFFFF) * parts >> 16).astype(np.uint16)
+
+    items, counts = [], []
     for keys, text in sequences(data, offsets):
         # The lowest bit says whether a sequence is one to learn from.
-        keys = np.sort(keys << 1 | learn[text])
+        keys = np.sort(keys << 1 | (0 if learn is None else learn[text]))
         new = np.flatnonzero(np.concatenate([[True], keys[1:] >> 1 != keys[:-1] >> 1]))
-        found[_SEQUENCE][0].append(keys[new] >> 1)
-        found[_SEQUENCE][1].append(np.add.reduceat(keys & 1, new))
+        items.append(keys[new] >> 1)
+        if learn is not None:
+            counts.append(np.add.reduceat(keys & 1, new))
+    keys, sums = _gather(items, counts)
+    yield _SEQUENCE, keys, sums, part(keys >> 8 * (DEPTH - TOP))
+    items, counts = [np.zeros(0, np.int64)], []
     for lo, hi in blocks(offsets, PIECE):
         hashes, first = words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
         known, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-        found[_WORD][0].append(known)
-        found[_WORD][1].append(np.bincount(numbers, np.repeat(learn[lo:hi], np.diff(first)), len(known)))
-    for kind in (_SEQUENCE, _WORD):
-        keys, counts = _gather(*found.pop(kind))
-        near = keys >> 8 * (DEPTH - TOP) if kind == _SEQUENCE else keys
-        yield kind, keys, counts, ((near & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16
+        items.append(known)
+        if learn is not None:
+            counts.append(np.bincount(numbers, np.repeat(learn[lo:hi], np.diff(first)), len(known)))
+    keys, sums = _gather(items, counts)
+    yield _WORD, keys, sums, part(keys)
 
 
 def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
@@ -210,7 +221,7 @@ def _count_chunk(table: pa.Table, parts: int) -> pa.Table:
     rows = [(chunk, _TOTAL, 0, b"", _pack(np.array([tokens])))]
     for kind, keys, counts, part in _chunk_items(data, offsets, learn, parts):
         order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
         for p in np.flatnonzero(np.diff(cuts)):
             rows_ = order[cuts[p]:cuts[p + 1]]
             rows.append((chunk, kind, int(p), _pack(np.diff(keys[rows_], prepend=0)), _pack(counts[rows_])))
@@ -310,11 +321,13 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
             data, offsets = text_bytes(texts.column("text"))
             told, tables = told.sort_by("part"), []
             kinds = told.column("kind").to_numpy()
-            for kind, item, _, part in _chunk_items(data, offsets, np.zeros(len(texts), np.int64), parts):
-                form = np.float64 if kind == _SEQUENCE else np.int64
-                answers = told.column("answers").filter(pa.array(kinds == kind))
-                value = np.zeros(len(item), form)
-                value[np.argsort(part, kind="stable")] = np.concatenate([np.zeros(0, form), *(_unpack(x.as_py(), form) for x in answers)])
+            for kind, item, _, part in _chunk_items(data, offsets, None, parts):
+                value = np.zeros(len(item), np.float64 if kind == _SEQUENCE else np.int64)
+                order, at = np.argsort(part, kind="stable"), 0
+                for answer in told.column("answers").filter(pa.array(kinds == kind)):
+                    answer = _unpack(answer.as_py(), value.dtype)
+                    value[order[at:at + len(answer)]] = answer
+                    at += len(answer)
                 if kind == _WORD:
                     item, value = item[value > 0], np.log10((value[value > 0] + 0.1) / weight)
                 tables.append((item, value))
