@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plansight import schemas
 from plansight.functions import urls
+from plansight.operators import changes
 from plansight.session import run_folder
 from plansight.sources.tables import Tables, once_per_id
 
@@ -42,6 +43,11 @@ def utc_hour(ts) -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
 
 
+def page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed on application and comment pages between captures."""
+    return changes.page_changes(Tables(spark, root).page_snapshots.where(~limited()))
+
+
 def page_snapshot_scan(spark: SparkSession, root: str, kind: str = "summary") -> DataFrame:
     """Snapshots of one page kind (exact spelling), each snapshot_id once."""
     return once_per_id(Tables(spark, root).snapshots(kind), "snapshot_id").select(*SNAPSHOT_COLUMNS)

@@ -2,7 +2,7 @@
 that carry none, and the likely decision on pending applications.
 
 Both train distributed logistic regressions on word counts.  The training
-set stays on the executors; the driver holds a vocabulary of bounded size.
+set stays on the executors; the driver holds one weight for each word number.
 Inputs are written once first: training passes over them many times.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VarianceThresholdSelector, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ STANCES = ("Objects", "Supports", "Neutral")
 APPROVED = ("Approved", "Approve with Conditions", "Granted", "Prior Approval Not Required")
 REFUSED = ("Refused",)
 
-# Words of comments and proposals with a feature of their own, the commonest
-# first.  Vectors are as wide as the vocabulary that is found, and every
-# optimizer step ships dense coefficients and gradients of that width.
+# Numbers that the words of comments and proposals are hashed to, so that rare
+# words count as well.  Numbers that no training text has would get no weight;
+# they are left out, because every optimizer step ships all weights.
 TEXT_FEATURES = 1 << 18
 # Category value standing for a missing one.
 UNKNOWN = "(unknown)"
@@ -39,7 +41,8 @@ def stance_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="comment_text", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=TEXT_FEATURES),
+        HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=TEXT_FEATURES),
+        VarianceThresholdSelector(featuresCol="_words", outputCol="_tf"),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
         LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
     ])
@@ -81,7 +84,8 @@ def decision_features() -> list:
         OneHotEncoder(inputCols=["_type_i", "_council_i", "_district_i"],
                       outputCols=["_type_v", "_council_v", "_district_v"], handleInvalid="keep"),
         RegexTokenizer(inputCol="description_f", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=TEXT_FEATURES),
+        HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=TEXT_FEATURES),
+        VarianceThresholdSelector(featuresCol="_words", outputCol="_tf"),
         VectorAssembler(inputCols=["_type_v", "_council_v", "_district_v", "_tf"], outputCol="features"),
     ]
 
