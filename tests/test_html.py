@@ -1,6 +1,9 @@
 """The in-task HTML parse on small made-up pages."""
 
+import pyarrow as pa
+
 from plansight.functions import html as H
+from plansight.operators import extract
 
 SEARCH_PAGE = """
 <ul>
@@ -82,3 +85,15 @@ def test_comment_fields_absent_and_empty():
 
 def test_class_token_comment_text_is_not_a_comment():
     assert H.comments('<div class="comment-text">x</div>') == []
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """A task never holds the parsed comments of a whole batch; a page larger than a group is one of its own."""
+    page = '<div class="comment"><p class="comment-text">{}</p></div>'
+    texts = [None if i % 7 == 3 else f"{i} " + "x" * (3 << 20 if i == 50 else 50_000) for i in range(100)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(100)), "html": [t and page.format(t) for t in texts]})
+    parts = list(extract._comment_batches([batch, batch.slice(0, 0)]))
+    assert max(p.num_rows for p in parts) <= 25 and len(parts) >= 5
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["id"] for r in rows] == list(range(100))
+    assert [r["comments"] and r["comments"][0]["raw_text"] for r in rows] == texts
