@@ -46,6 +46,19 @@ def test_large_group_of_edited_copies(spark):
     idf = near_duplicates.inverse_document_frequencies(docs, "text")
     want = plain_classes(docs.collect(), idf)
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    # A text whose only links are to texts that never led is missed; few may be.
-    assert sum(got[i] == want[i] for i in want) >= 0.97 * len(want)
+    # Also texts whose only links are to texts that never led a group.
+    assert got == want
     assert all(got[i] == i for i in got if i >= 1000)
+
+
+def test_chains_of_edited_texts(spark):
+    """Made-up texts, each like the ones before and after it only: every chain is one class."""
+    draw = np.random.default_rng(8)
+    rows = []
+    for chain in range(20):
+        text = [f"w{n}" for n in draw.integers(0, 5000, 60)]
+        for step in range(8):
+            text[7 * step] = f"x{step}"
+            rows.append((100 * chain + step, " ".join(text)))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 100 for i, _ in rows}
