@@ -60,5 +60,8 @@ def test_chains_of_edited_texts(spark):
         for step in range(8):
             text[7 * step] = f"x{step}"
             rows.append((100 * chain + step, " ".join(text)))
-    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    got = near_duplicates.near_duplicate_classes(docs).collect()
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 100 for i, _ in rows}
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(0, 2000, 100))
