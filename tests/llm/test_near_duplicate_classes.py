@@ -51,6 +51,19 @@ def test_large_group_of_edited_copies(spark):
     assert all(got[i] == i for i in got if i >= 1000)
 
 
+def test_large_groups_in_small_blocks(spark, monkeypatch):
+    """Made-up copies of one text: those that never meet a leader are still compared, across blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    draw = np.random.default_rng(11)
+    base = [f"w{n}" for n in draw.integers(0, 5000, 150)]
+    rows = [(i, " ".join(w if draw.random() > 0.014 else f"x{i}{w}" for w in base)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    want = plain_classes(docs.collect(), near_duplicates.inverse_document_frequencies(docs, "text"))
+    assert 1 < len(set(want.values())) < 150
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
+
+
 def test_chains_of_edited_texts(spark):
     """Made-up texts, each like the ones before and after it only: every chain is one class."""
     draw = np.random.default_rng(8)
