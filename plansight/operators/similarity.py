@@ -65,26 +65,30 @@ def near_duplicates(
     """Pairs (group, id_a, id_b, similarity), id_a < id_b, of different texts
     in the same group whose shingle Jaccard similarity is at least
     ``threshold``.  ``texts`` holds one row per (group, text)."""
-    sh = materialize(
+    # Words are kept, not shingles, which repeat every word five times.
+    known = materialize(
         texts.select(group, F.col(id_col).alias("_id"), words(F.col(text_col)).alias("_w"))
-        .select(group, "_id", shingles("_w").alias("_sh"))
-        .where(F.col("_sh").isNotNull()),
-        "near_duplicate_shingles",
+        .where(F.size("_w") >= SHINGLE_WORDS),
+        "near_duplicate_words",
     )
+    sh = known.select(group, "_id", shingles("_w").alias("_sh"))
     sig = minhash_signatures(sh, [group, "_id"], "_sh", bands * rows)
     keyed = sig.select(group, "_id", F.explode(band_keys(bands, rows)).alias("_band"))
     a = keyed.select(group, F.col("_id").alias("id_a"), F.col("_band"))
     b = keyed.select(F.col(group).alias("_g"), F.col("_id").alias("id_b"), F.col("_band").alias("_band_b"))
-    cand = (
+    # Written first, so that Spark knows their size: few candidates are sent to the
+    # texts, and the texts are not shuffled.
+    cand = materialize(
         a.join(b, (a[group] == b["_g"]) & (a["_band"] == b["_band_b"]) & (a["id_a"] < b["id_b"]))
         .select(group, "id_a", "id_b")
-        .distinct()
+        .distinct(),
+        "near_duplicate_candidates",
     )
-    sa = sh.select(F.col(group).alias("_ga"), F.col("_id").alias("_ia"), F.col("_sh").alias("_sa"))
-    sb = sh.select(F.col(group).alias("_gb"), F.col("_id").alias("_ib"), F.col("_sh").alias("_sb"))
+    sa = known.select(F.col(group).alias("_ga"), F.col("_id").alias("_ia"), F.col("_w").alias("_wa"))
+    sb = known.select(F.col(group).alias("_gb"), F.col("_id").alias("_ib"), F.col("_w").alias("_wb"))
     scored = (
         cand.join(sa, (cand[group] == sa["_ga"]) & (cand["id_a"] == sa["_ia"]))
         .join(sb, (cand[group] == sb["_gb"]) & (cand["id_b"] == sb["_ib"]))
-        .select(group, "id_a", "id_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
+        .select(group, "id_a", "id_b", jaccard(shingles("_wa"), shingles("_wb")).alias("similarity"))
     )
     return scored.where(F.col("similarity") >= threshold)

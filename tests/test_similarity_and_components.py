@@ -48,6 +48,16 @@ def test_near_duplicates_find_every_close_pair(spark):
     assert len(got) >= 0.9 * len(want)
 
 
+def test_near_duplicates_write_words_once(spark, monkeypatch):
+    """Tables written on the way hold the words of the made-up letters, not every word five times."""
+    written, write = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda df, job: written.append(write(df, job)) or written[-1])
+    df = spark.createDataFrame(made_up_letters(), "council STRING, text_id STRING, comment_text STRING")
+    assert similarity.near_duplicates(df, "council", "text_id", "comment_text").count()
+    stored = sum(len(str(value)) for table in written for r in table.collect() for value in r if isinstance(value, list))
+    assert stored < 2 * df.agg(F.sum(F.length("comment_text"))).first()[0]
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(2)
     edges = [(f"app{rng.randrange(40)}", f"addr{rng.randrange(30)}") for _ in range(45)]
