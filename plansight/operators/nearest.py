@@ -65,12 +65,14 @@ def nearest(points: DataFrame, targets: DataFrame, order: str, k: int, keep: tup
             nearest_corner = square(F.greatest(F.col(f"{a}0") - F.col(a), F.col(a) - F.col(f"{a}1"), F.lit(0.0)) for a in _AXES)
             farthest_corner = square(F.greatest(F.col(a) - F.col(f"{a}0"), F.col(f"{a}1") - F.col(a)) for a in _AXES)
             # The k nearest are no farther than the cells that hold k targets at least.
-            left = (left.join(cells, F.col("cell") == F.shiftright("inner", 6))
-                    .withColumns({"low": nearest_corner, "high": farthest_corner})
-                    .withColumn("held", F.sum("n").over(point.orderBy("high", "inner").rowsBetween(Window.unboundedPreceding, 0)))
-                    .withColumn("limit", F.min(F.when(F.col("held") >= k, F.col("high"))).over(point))
-                    .where(F.col("limit").isNull() | (F.col("low") <= F.col("limit") * (1 + 1e-9) + 1e-15))
-                    .select("lat", "lon", *_AXES, F.col("inner").alias("cell")))
+            closer = (left.join(cells, F.col("cell") == F.shiftright("inner", 6))
+                      .withColumns({"low": nearest_corner, "high": farthest_corner})
+                      .withColumn("held", F.sum("n").over(point.orderBy("high", "inner").rowsBetween(Window.unboundedPreceding, 0)))
+                      .withColumn("limit", F.min(F.when(F.col("held") >= k, F.col("high"))).over(point))
+                      .where(F.col("limit").isNull() | (F.col("low") <= F.col("limit") * (1 + 1e-9) + 1e-15))
+                      .select("lat", "lon", *_AXES, F.col("inner").alias("cell")))
+            # Written, so that no task holds the sorted rows of all levels at once.
+            left = scratch.table(closer)
         there = placed.select("cell", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), order, *keep)
         ranked = left.select("lat", "lon", "cell").join(there, "cell").withColumn("km", haversine_km("lat", "lon", "to_lat", "to_lon"))
         return materialize(ranked.withColumn("rank", F.row_number().over(point.orderBy("km", order))).where(F.col("rank") <= k)

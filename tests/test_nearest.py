@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from plansight.operators import nearest as module
 from plansight.operators.nearest import nearest
 from plansight.plans import addresses, applications
 from plansight.sources.tables import Tables
@@ -68,3 +69,17 @@ def test_far_and_crowded_places(spark, count):
     assert set(got) == ({p for p in points if known(p)} if targets else set())
     for point, found in got.items():
         check(found, point, targets, 5)
+
+
+def test_each_task_sorts_few_levels(spark, monkeypatch):
+    """A task that went through all levels at once would hold the sorted rows of each (made-up places)."""
+    windows = []
+    for owner, name in ((module.Scratch, "table"), (module, "materialize")):
+        def write(*args, plain=getattr(owner, name)):
+            df = next(a for a in args if hasattr(a, "toDF"))
+            windows.append(df._jdf.queryExecution().optimizedPlan().toString().count("Window ["))
+            return plain(*args)
+        monkeypatch.setattr(owner, name, write)
+    places = spark.range(30).selectExpr("CAST(id AS STRING) AS name", "CAST(id AS DOUBLE) AS lat", "CAST(-id AS DOUBLE) AS lon")
+    assert nearest(places.drop("name"), places, "name", 2).count() == 60
+    assert 0 < max(windows) <= 2
