@@ -97,3 +97,16 @@ def test_pages_are_parsed_a_few_at_a_time():
     rows = [r for p in parts for r in p.to_pylist()]
     assert [r["id"] for r in rows] == list(range(100))
     assert [r["comments"] and r["comments"][0]["raw_text"] for r in rows] == texts
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """Made-up pages of one Arrow batch, one of them larger than a group may be."""
+    import pyarrow as pa
+
+    from plansight.operators import extract
+
+    pages = ["x" * 300_000] * 10 + [None, "y" * 3_000_000, "z"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(13)), pa.array(pages)], ["n", "html"])
+    groups = list(extract._page_groups([batch]))
+    assert [n for g in groups for n in g.column(0).to_pylist()] == list(range(13))
+    assert all(g.num_rows == 1 or sum(len(h or "") for h in g.column(1).to_pylist()) <= extract.PARSE_BYTES for g in groups)
