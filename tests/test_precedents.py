@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from plansight.functions import text as tx
+from plansight.operators import precedents as operator
 from plansight.operators.precedents import precedents
 from plansight.operators.search import resolve_searches
 from plansight.plans import addresses, applications, comments
@@ -62,6 +63,27 @@ def test_made_up_proposals(spark):
     assert precedents(frame(undecided), frame([], ", decision STRING"), 5).count() == 0
 
 
+def test_many_blocks(spark, monkeypatch):
+    """Made-up proposals of a few common words, compared in many small blocks; only
+    the best of each block leave its task."""
+    monkeypatch.setattr(operator, "BLOCK_WORDS", 400)
+    rng, sent = random.Random(6), []
+    text = lambda: " ".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    decided = [("A", f"p{i:04d}", text(), "Yes") for i in range(900)]
+    undecided = [("A", f"q{i:03d}", text()) for i in range(150)]
+    frame = lambda rows, more="": spark.createDataFrame(rows, "council STRING, url STRING, description STRING" + more)
+
+    class Scratch(operator.Scratch):
+        def table(self, df):
+            out = super().table(df)
+            sent.append(out.count())
+            return out
+
+    monkeypatch.setattr(operator, "Scratch", Scratch)
+    check(precedents(frame(undecided), frame(decided, ", decision STRING"), 5), scored(undecided, decided, 5))
+    assert max(sent) <= len(decided)
+
+
 def test_decision_precedents(spark, root):
     rows = {(r["council"], r["url"]): r for r in applications.enriched_applications(spark, root).collect()}.values()
     want = scored([(r["council"], r["url"], r["description"]) for r in rows if r["decision"] is None and r["decision_date"] is None],
