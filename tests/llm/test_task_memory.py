@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plansight.llm import phrases
+from plansight.llm import context_tree, phrases
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +33,8 @@ def test_phrases(texts):
         yield from counter.runs(0)
 
     assert held(texts, count) < 20
+
+
+def test_sequences(texts):
+    data, offsets = context_tree.text_bytes(texts)
+    assert held(texts, lambda: context_tree._chunk_items(data, offsets, np.ones(len(texts), np.int64), 8)) < 19
