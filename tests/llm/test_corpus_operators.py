@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,23 @@ def test_context_tree_probabilities_sum_to_one(spark):
     assert (scores[1]["n_tokens"], scores[3]["n_tokens"], scores[1]["train_tokens"]) == (2, 1, 4)
 
 
+def test_context_tree_sequences_in_small_pieces(monkeypatch):
+    """Each byte and end of a text once, wherever the texts are cut into pieces."""
+    depth, texts = context_tree.DEPTH, ["Abcab", "", "x", "tail of a text"]
+    edge, expected = bytes([context_tree.EDGE]), []
+    for i, text in enumerate(texts):
+        whole = edge * depth + text.lower().encode() + edge
+        for at in range(depth, len(whole)):
+            expected.append((int.from_bytes(whole[at - depth:at][::-1] + whole[at:at + 1]), i))
+    data, offsets = context_tree.text_bytes(pa.array(texts))
+    for piece in range(6, 60):
+        monkeypatch.setattr(context_tree, "PIECE", piece)
+        found = [pair for keys, text in context_tree.sequences(data, offsets) for pair in zip(keys.tolist(), text.tolist())]
+        assert found == expected
+        (_, keys, counts, _), _ = context_tree._chunk_items(data, offsets, np.ones(len(texts), np.int64), 3)
+        assert keys.tolist() == sorted({k for k, _ in expected}) and counts.sum() == len(expected)
+
+
 def test_context_tree_scores_odd_rows(odd_docs):
     rows = context_tree.score_texts(odd_docs, F.col("doc_id") < 7).collect()
     assert len(rows) == odd_docs.count() and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
